@@ -64,7 +64,7 @@ def resolve_load_windows(requests: DataFrame, ledger: DataFrame, now: dt.datetim
         F.col("cdc_max_date").alias("__mark"),
         F.col("sys_change_version_end").alias("__version"),
     )
-    cond = [requests[r].eqNullSafe(marks[r]) for r in REQUEST_SOURCE]
+    cond = [requests[r] == marks[r] for r in REQUEST_SOURCE]
     joined = requests.join(marks, cond, "left").drop(*[marks[r] for r in REQUEST_SOURCE])
     full = is_full_load(F.col("full_load_ind"))
     return joined.withColumns(

@@ -194,7 +194,7 @@ def sequential_windows(started: DataFrame, ledger: DataFrame, now: dt.datetime)
         F.col("execution_stop_date").alias("__stop"), F.col("cdc_max_date").alias("__mark"), F.col("sys_change_version_end").alias("__ver"),
     )
     marks = broadcast_if_small(marks)
-    joined = started.join(marks, [started[r].eqNullSafe(marks[r]) for r in L.REQUEST_SOURCE], "left").drop(*[marks[r] for r in L.REQUEST_SOURCE])
+    joined = started.join(marks, [started[r] == marks[r] for r in L.REQUEST_SOURCE], "left").drop(*[marks[r] for r in L.REQUEST_SOURCE])
     rank = F.row_number().over(Window.partitionBy(*L.REQUEST_SOURCE).orderBy("requested_at", "request_id"))
     joined = joined.withColumn("__k", rank)
     follows_batch = (F.col("__k") > 1) & (F.col("__stop").isNull() | (F.col("__stop") <= F.lit(now)))
