@@ -316,3 +316,29 @@ def failure_message_templates(messages: DataFrame) -> DataFrame:
         F.min("message_date").alias("first_seen"),
         F.max("message_date").alias("last_seen"),
     )
+
+
+def load_volume_anomalies(ledger: DataFrame, threshold: float = 3.5, accuracy: int = 10000) -> DataFrame:
+    """Successful runs whose extract volume strays far from their source's usual volume.
+
+    Per source, the usual volume is the median extract count and its spread
+    the median absolute deviation (MAD), both from ``percentile_approx`` sketches
+    so a source of any size costs bounded memory. A run's robust z-score is
+    ``0.6745 * (count - median) / MAD`` (MAD below 1 counts as 1); beyond
+    ``threshold`` it is flagged. Master runs report zeros and are left out.
+    """
+    runs = successful(ledger).filter(F.col("extract_row_count").isNotNull()).filter(
+        ~F.coalesce(F.col("source_type") == F.lit("Master"), F.lit(False))
+    )
+    x = F.col("extract_row_count").cast("double")
+    med = runs.groupBy(*SOURCE).agg(F.percentile_approx(x, 0.5, accuracy).alias("median_rows"), F.count(F.lit(1)).alias("source_runs"))
+    dev = runs.join(med, SOURCE).withColumn("__dev", F.abs(x - F.col("median_rows")))
+    mad = dev.groupBy(*SOURCE).agg(F.percentile_approx("__dev", 0.5, accuracy).alias("mad_rows"))
+    scored = dev.join(mad, SOURCE).withColumn(
+        "robust_z", F.lit(0.6745) * (x - F.col("median_rows")) / F.greatest(F.col("mad_rows"), F.lit(1.0))
+    )
+    return scored.select(
+        *SOURCE, "task_key", "execution_stop_date", "extract_row_count", "source_runs",
+        F.col("median_rows").cast("double"), F.col("mad_rows").cast("double"), F.col("robust_z").cast("double"),
+        (F.abs(F.col("robust_z")) > threshold).alias("is_anomaly"),
+    )

@@ -362,3 +362,36 @@ def merge_increment_into_target(spark: SparkSession, root: str, now: dt.datetime
     merged.write.mode("overwrite").parquet(target_path)
     store.append_ends(end_records(runs, now))
     return spark.read.parquet(target_path).select(*ch.CHANGE_SOURCE, "record_id", *ch.CHANGE_COLUMNS)
+
+
+# The load statement ``run_sql_load`` runs: land each source's changes up to a cut-off.
+LOAD_STATEMENT = """
+INSERT INTO {target}
+SELECT source_database_name, source_schema_name, source_table_name, record_id, sys_change_version,
+       sys_change_operation, changed_at, payload
+FROM {changes}
+WHERE changed_at <= :cutoff
+"""
+
+
+def run_sql_load(spark: SparkSession, root: str, now: dt.datetime = NOW, statement: str = LOAD_STATEMENT) -> DataFrame:
+    """Run one load statement against the change feed and report its status and the rows landed.
+
+    The change feed is registered as a view and the target as an external
+    Parquet table in a fresh folder; the statement's ``{changes}`` and
+    ``{target}`` name them and ``:cutoff`` is bound to ``now``.
+    """
+    from loadwright.operators.sql_load import run_sql_load as run_statement
+
+    tag = uuid.uuid4().hex[:10]
+    changes_view, target = f"changes_{tag}", f"landed_changes_{tag}"
+    read_table(spark, root, "source_changes").createOrReplaceTempView(changes_view)
+    location = fresh_run_dir(spark, "sql-load") + "/landed_changes"
+    spark.sql(
+        f"CREATE TABLE {target} (source_database_name string, source_schema_name string, source_table_name string, "
+        f"record_id bigint, sys_change_version bigint, sys_change_operation string, changed_at timestamp_ntz, payload string) "
+        f"USING parquet LOCATION '{location}'"
+    )
+    status = run_statement(spark, statement.format(target=target, changes=changes_view), {"cutoff": now})
+    landed = spark.read.parquet(location).count()
+    return status.withColumn("rows_landed", F.lit(landed).cast("bigint"))

@@ -273,6 +273,23 @@ def current_state_snapshot(spark: SparkSession, root: str, now: dt.datetime = NO
     return ch.current_state_snapshot(changes(spark, root), now)
 
 
+def approx_changed_records_per_day(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct records changed per source and day."""
+    return ch.approx_changed_records_per_day(changes(spark, root))
+
+
+def load_volume_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Successful runs whose extract volume strays far from their source's usual volume."""
+    return L.load_volume_anomalies(ledger(spark, root))
+
+
+def predict_task_failure(spark: SparkSession, root: str) -> DataFrame:
+    """Failure probability of every run from a model trained on earlier runs' outcomes."""
+    from loadwright.operators.failure_model import predict_task_failure as predict
+
+    return predict(ledger(spark, root), messages(spark, root))
+
+
 def missed_late_changes(spark: SparkSession, root: str) -> DataFrame:
     """Changes that arrived after every successful window covering them had closed."""
     return ch.missed_late_changes(changes(spark, root), ledger(spark, root))

@@ -8,6 +8,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+# Where a session without a configured shared folder keeps its fallback folder.
+FALLBACK_CONF = "loadwright.shared.dir"
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "loadwright") -> SparkSession:
@@ -30,14 +32,14 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder, as named by ``spark.checkpoint.dir``.
 
     On a cluster this must be set to a folder every executor can reach (HDFS,
-    object store). When it is unset, as in a local session, a fresh local
-    folder is created and registered, so checkpoints and job outputs still
-    have a home.
+    object store). When it is unset, as in a bare local session, a fresh local
+    folder is created once per session and used as the checkpoint folder, so
+    checkpoints and job outputs still have a home.
     """
-    path = spark.conf.get(CHECKPOINT_CONF, None)
+    path = spark.conf.get(CHECKPOINT_CONF, None) or spark.conf.get(FALLBACK_CONF, None)
     if not path:
         path = tempfile.mkdtemp(prefix="loadwright-")
-        spark.conf.set(CHECKPOINT_CONF, path)
+        spark.conf.set(FALLBACK_CONF, path)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(path)
     return path

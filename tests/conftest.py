@@ -1,9 +1,8 @@
 import os
-import tempfile
 
 import pytest
 
-from loadwright.session import build_session
+from loadwright.session import build_session, shared_dir
 
 
 def data_dir() -> str:
@@ -15,8 +14,7 @@ def data_dir() -> str:
 def spark():
     session = build_session(master="local[4]", shuffle_partitions=4, app_name="loadwright-tests")
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="loadwright-tests-"))
+    shared_dir(session)
     yield session
     session.stop()
 

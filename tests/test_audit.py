@@ -167,3 +167,36 @@ def test_start_then_end_then_log(spark, sf001):
     logged = audit.log_failures(spark, sf001, store=store)
     again = audit.log_failures(spark, sf001, store=store)
     assert logged.count() > 0 and again.count() == 0
+
+
+def test_failure_model_learns_planted_signal(spark):
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+
+    from loadwright.operators.failure_model import predict_task_failure
+    from loadwright.sources.tables import MESSAGE_LOG_SCHEMA
+
+    # A made-up history: runs of the 'flaky' group never finish, the others succeed.
+    rows = []
+    for i in range(1, 401):
+        r = run(i, f"t{i % 7}", T(2020, 1, 1) + dt.timedelta(hours=i), T(2020, 1, 1) + dt.timedelta(hours=i, minutes=5), True)
+        r["task_group"] = "flaky" if i % 3 == 0 else "steady"
+        if i % 3 == 0:
+            r.update(execution_stop_date=None, successful_processing_ind=None)
+        rows.append(tuple(r[f.name] for f in LEDGER_SCHEMA.fields))
+    ledger = spark.createDataFrame(rows, LEDGER_SCHEMA)
+    scored = predict_task_failure(ledger, spark.createDataFrame([], MESSAGE_LOG_SCHEMA))
+    held = scored.filter(~F.col("in_training"))
+    auc = BinaryClassificationEvaluator().evaluate(held.select(F.col("failed").cast("double").alias("label"), F.col("failure_probability").alias("rawPrediction")))
+    assert auc > 0.95
+    assert held.filter(F.col("predicted_failure") == F.col("failed")).count() / held.count() > 0.95
+
+
+def test_volume_anomalies_flag_planted_outlier(spark):
+    rows = []
+    for i in range(1, 41):
+        r = run(i, "orders", T(2020, 1, 1) + dt.timedelta(days=i), T(2020, 1, 1) + dt.timedelta(days=i, hours=1), True)
+        r["extract_row_count"] = 100 + (i % 5) if i != 20 else 5000
+        r["source_type"] = "Table"
+        rows.append(tuple(r[f.name] for f in LEDGER_SCHEMA.fields))
+    flagged = [r.task_key for r in L.load_volume_anomalies(spark.createDataFrame(rows, LEDGER_SCHEMA)).filter("is_anomaly").collect()]
+    assert flagged == [20]
