@@ -12,6 +12,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadwright.functions.time import ts
+
 from loadwright.operators.ledger import key_counts
 
 
@@ -70,7 +72,7 @@ def stamp_rows(destination: DataFrame, task_key: int, now: dt.datetime, user: st
     return destination.withColumns(
         {
             "etl_task_key": F.when(hit, F.lit(task_key).cast("bigint")).otherwise(F.col("etl_task_key")),
-            "updated_at": F.when(hit, F.lit(now).cast("timestamp_ntz")).otherwise(F.col("updated_at")),
+            "updated_at": F.when(hit, ts(now)).otherwise(F.col("updated_at")),
             "updated_by": F.when(hit, F.lit(user)).otherwise(F.col("updated_by")),
         }
     )

@@ -36,39 +36,46 @@ def entity_of(path: Column, prefix: str = EXPORT_PREFIX) -> Column:
     return F.when(name != F.lit(""), name)
 
 
-def parse_pages(pages: DataFrame, prefix: str = EXPORT_PREFIX) -> DataFrame:
+def parse_pages(pages: DataFrame, prefix: str = EXPORT_PREFIX, keep_variants: bool = False) -> DataFrame:
     """Pages of entity folders with their validity and records.
 
     Adds ``table_name``, ``source_file`` (path without the prefix), ``reason``
     (null when the page is valid) and ``records``: map of record id to the
     record's fields as text (null for an invalid page). Pages outside entity
-    folders are dropped.
+    folders are dropped. With ``keep_variants``, ``record_values`` holds the same
+    records with each field as a variant, to inspect value types.
+
+    Each body is parsed once, into a variant. Only a body the variant parser
+    rejects is tokenized a second time (``json_object_keys``), to tell
+    malformed JSON from a repeated key.
     """
     p = pages.withColumn("table_name", entity_of(F.col("page_path"), prefix)).filter(F.col("table_name").isNotNull())
     p = p.withColumns(
-        {
-            "source_file": F.substring(F.col("page_path"), len(prefix) + 1, 1 << 30),
-            "__keys": F.expr("json_object_keys(body)"),
-            "__v": F.expr("try_parse_json(body)"),
-        }
+        {"source_file": F.substring(F.col("page_path"), len(prefix) + 1, 1 << 30), "__v": F.expr("try_parse_json(body)")}
     )
-    member = F.try_element_at(F.expr("try_cast(__v as map<string, variant>)"), F.lower(F.col("table_name")))
-    p = p.withColumn("__member", member)
+    p = p.withColumn("__doc", F.expr("try_cast(__v as map<string, variant>)"))
+    p = p.withColumn("__member", F.try_element_at(F.col("__doc"), F.lower(F.col("table_name"))))
     p = p.withColumns(
         {
             "__records": F.expr("try_cast(__member as map<string, map<string, string>>)"),
             "__is_object": F.expr("try_cast(__member as map<string, variant>)").isNotNull(),
         }
     )
+    unparsed = F.when(F.expr("json_object_keys(body)").isNull(), F.lit("bad_json")).otherwise(F.lit("duplicate_key"))
     reason = (
-        F.when(F.col("body").isNull() | (F.col("body") == F.lit("")) | F.col("__keys").isNull(), F.lit("bad_json"))
-        .when(F.col("__v").isNull(), F.lit("duplicate_key"))
+        F.when(F.col("body").isNull() | (F.col("body") == F.lit("")), F.lit("bad_json"))
+        .when(F.col("__v").isNull(), unparsed)
+        .when(F.col("__doc").isNull(), F.lit("bad_json"))
         .when(F.col("__member").isNull() | ~F.col("__is_object"), F.lit("missing_member"))
         .when(F.exists(F.map_values(F.col("__records")), lambda r: r.isNull()), F.lit("record_not_object"))
     )
     p = p.withColumn("reason", reason)
     p = p.withColumn("records", F.when(F.col("reason").isNull(), F.col("__records")))
-    return p.drop("__keys", "__v", "__member", "__records", "__is_object")
+    if keep_variants:
+        p = p.withColumn(
+            "record_values", F.when(F.col("reason").isNull(), F.expr("try_cast(__member as map<string, map<string, variant>>)"))
+        )
+    return p.drop("__v", "__doc", "__member", "__records", "__is_object")
 
 
 def list_entities(parsed: DataFrame) -> DataFrame:
@@ -76,15 +83,27 @@ def list_entities(parsed: DataFrame) -> DataFrame:
     return parsed.select("table_name").distinct()
 
 
-def invalid_pages(parsed: DataFrame) -> DataFrame:
-    """Pages that cannot be loaded, with the first failing check."""
-    return parsed.filter(F.col("reason").isNotNull()).select("page_path", "table_name", "reason")
+def invalid_pages(parsed: DataFrame, columns=("page_path", "table_name", "reason")) -> DataFrame:
+    """Pages that cannot be loaded, with the first failing check.
+
+    The selection is an outer explode of a zero-or-one-element array rather
+    than a filter, so it stays above the parse instead of being pushed below
+    it (which would parse every body again just to filter).
+    """
+    one = F.when(F.col("reason").isNotNull(), F.array(F.struct(*columns)))
+    rows = parsed.select(F.explode_outer(one).alias("__p")).filter(F.col("__p").isNotNull())
+    return rows.select(*[F.col(f"__p.{c}").alias(c) for c in columns])
 
 
 def explode_records(parsed: DataFrame, extra=()) -> DataFrame:
-    """One row per record of a valid page: table_name, source_file, record_id, fields (+ ``extra`` columns)."""
-    valid = parsed.filter(F.col("reason").isNull())
-    return valid.select("table_name", "source_file", *extra, F.explode(F.col("records")).alias("record_id", "fields"))
+    """One row per record of a valid page: table_name, source_file, record_id, fields (+ ``extra`` columns).
+
+    Invalid pages carry no records, so no filter on validity is needed; the
+    outer explode keeps the optimizer from pushing a filter below the parse,
+    which would parse each body again.
+    """
+    rows = parsed.select("table_name", "source_file", *extra, F.explode_outer(F.col("records")).alias("record_id", "fields"))
+    return rows.filter(F.col("record_id").isNotNull())
 
 
 def discover_columns(records: DataFrame) -> DataFrame:
@@ -164,13 +183,20 @@ def flatten_records(records: DataFrame, column_names: list[str]) -> DataFrame:
 
 
 def field_fill_profile(records: DataFrame) -> DataFrame:
-    """Per entity and field: records in the entity, records with the field, records with a non-null value."""
-    totals = records.groupBy("table_name").agg(F.count(F.lit(1)).alias("records_total"))
-    fields = records.select("table_name", F.explode(F.col("fields")).alias("column_name", "value"))
-    fields = fields.filter(F.col("column_name") != F.lit(RECORD_ID_FIELD))
-    per_field = fields.groupBy("table_name", "column_name").agg(
+    """Per entity and field: records in the entity, records with the field, records with a non-null value.
+
+    One pass: every record contributes a marker row (counting the entity's
+    records) and one row per field, all in a single grouped aggregate whose
+    result (one row per entity and field) is split and joined back.
+    """
+    marker = F.struct(F.lit(None).cast("string").alias("k"), F.lit(None).cast("string").alias("v"))
+    entries = F.concat(F.array(marker), F.transform(F.map_entries(F.col("fields")), lambda e: F.struct(e["key"].alias("k"), e["value"].alias("v"))))
+    rows = records.select("table_name", F.explode(entries).alias("e")).select("table_name", F.col("e.k").alias("column_name"), F.col("e.v").alias("value"))
+    counted = rows.filter(F.col("column_name").isNull() | (F.col("column_name") != F.lit(RECORD_ID_FIELD))).groupBy("table_name", "column_name").agg(
         F.count(F.lit(1)).alias("records_with_field"), F.count(F.col("value")).alias("records_non_null")
     )
+    totals = counted.filter(F.col("column_name").isNull()).select("table_name", F.col("records_with_field").alias("records_total"))
+    per_field = counted.filter(F.col("column_name").isNotNull())
     out = per_field.join(totals, "table_name")
     return out.select(
         "table_name", "column_name", "records_total", "records_with_field", "records_non_null",
@@ -200,13 +226,12 @@ def latest_record_versions(records: DataFrame) -> DataFrame:
 
 
 def nested_value_fields(parsed: DataFrame) -> DataFrame:
-    """Fields whose values are JSON objects or arrays, with how many records hold each kind."""
-    valid = parsed.filter(F.col("reason").isNull())
-    member = F.try_element_at(F.expr("try_cast(try_parse_json(body) as map<string, variant>)"), F.lower(F.col("table_name")))
-    typed = valid.select("table_name", member.alias("__m")).select(
-        "table_name", F.explode(F.expr("try_cast(__m as map<string, map<string, variant>>)")).alias("record_id", "f")
-    )
-    fields = typed.select("table_name", F.explode("f").alias("column_name", "v"))
+    """Fields whose values are JSON objects or arrays, with how many records hold each kind.
+
+    ``parsed`` must come from ``parse_pages(..., keep_variants=True)``.
+    """
+    recs = parsed.select("table_name", F.explode_outer("record_values").alias("record_id", "f")).filter(F.col("record_id").isNotNull())
+    fields = recs.select("table_name", F.explode("f").alias("column_name", "v"))
     kinds = fields.select(
         "table_name", "column_name",
         F.expr("try_cast(v as map<string, variant>)").isNotNull().alias("is_object"),

@@ -16,6 +16,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loadwright.functions.time import ts
+
 from loadwright.operators.ledger import EPOCH
 
 CATEGORIES = ["task_group", "source_type", "destination_schema_name"]
@@ -38,7 +40,7 @@ def run_features(ledger: DataFrame, messages: DataFrame) -> DataFrame:
         "task_key", "task_name", "execution_start_date", *[F.coalesce(F.col(c), F.lit("?")).alias(c) for c in CATEGORIES],
         F.hour("execution_start_date").cast("double").alias("start_hour"),
         F.dayofweek("execution_start_date").cast("double").alias("start_weekday"),
-        (F.col("cdc_min_date") == F.lit(EPOCH)).cast("double").alias("is_full_load"),
+        (F.col("cdc_min_date") == ts(EPOCH)).cast("double").alias("is_full_load"),
         F.when(F.col("successful_processing_ind") == F.lit(True), F.lit(0.0)).otherwise(F.lit(1.0)).alias("failed"),
     )
     events = runs.select(
@@ -79,7 +81,7 @@ def predict_task_failure(ledger: DataFrame, messages: DataFrame, train_fraction:
     in_training, so held-out quality can be read off the later runs.
     """
     feats = run_features(ledger, messages).cache()
-    micros = F.unix_micros(F.col("execution_start_date").cast("timestamp")).cast("double")
+    micros = F.timestamp_diff("MICROSECOND", ts(EPOCH), F.col("execution_start_date")).cast("double")
     cut = feats.select(micros.alias("__t")).approxQuantile("__t", [train_fraction], 0.001)
     cutoff = cut[0] if cut else float("inf")
     labelled = feats.withColumn("in_training", micros <= F.lit(cutoff))

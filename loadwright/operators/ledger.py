@@ -17,6 +17,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loadwright.functions.time import ts
+
 SOURCE = ["primary_source_database_name", "primary_source_schema_name", "primary_source_table_name"]
 REQUEST_SOURCE = ["source_database_name", "source_schema_name", "source_table_name"]
 DESTINATION = ["destination_database_name", "destination_schema_name", "destination_table_name"]
@@ -70,8 +72,8 @@ def resolve_load_windows(requests: DataFrame, ledger: DataFrame, now: dt.datetim
     return joined.withColumns(
         {
             "full_load": full,
-            "cdc_min_date": F.when(full, F.lit(EPOCH)).otherwise(F.coalesce(F.col("__mark"), F.lit(EPOCH))).cast("timestamp_ntz"),
-            "cdc_max_date": F.lit(now).cast("timestamp_ntz"),
+            "cdc_min_date": F.when(full, ts(EPOCH)).otherwise(F.coalesce(F.col("__mark"), ts(EPOCH))).cast("timestamp_ntz"),
+            "cdc_max_date": ts(now),
             "sys_change_version_start": F.coalesce(F.col("__version"), F.lit(NO_VERSION)).cast("bigint"),
         }
     ).drop("__mark", "__version")
@@ -194,7 +196,7 @@ def high_water_mark_history(ledger: DataFrame) -> DataFrame:
 def finished_durations(ledger: DataFrame) -> DataFrame:
     """Finished runs (stop not before start) with their duration in seconds."""
     runs = ledger.filter(F.col("execution_stop_date").isNotNull() & (F.col("execution_stop_date") >= F.col("execution_start_date")))
-    seconds = (F.unix_micros(F.col("execution_stop_date").cast("timestamp")) - F.unix_micros(F.col("execution_start_date").cast("timestamp"))) / 1e6
+    seconds = F.timestamp_diff("MICROSECOND", F.col("execution_start_date"), F.col("execution_stop_date")) / 1e6
     return runs.select("task_name", seconds.cast("double").alias("seconds"))
 
 
@@ -245,9 +247,9 @@ def daily_load_volume(ledger: DataFrame) -> DataFrame:
 def stale_running_tasks(ledger: DataFrame, messages: DataFrame, now: dt.datetime, age: dt.timedelta) -> DataFrame:
     """Runs still without a stop time that started at least ``age`` before ``now``, and whether a message was logged."""
     cutoff = now - age
-    open_runs = ledger.filter(F.col("execution_stop_date").isNull() & (F.col("execution_start_date") <= F.lit(cutoff)))
+    open_runs = ledger.filter(F.col("execution_stop_date").isNull() & (F.col("execution_start_date") <= ts(cutoff)))
     logged = messages.filter(F.col("task_key").isNotNull()).select("task_key").distinct().withColumn("__has", F.lit(True))
-    hours = (F.unix_micros(F.lit(now).cast("timestamp_ntz").cast("timestamp")) - F.unix_micros(F.col("execution_start_date").cast("timestamp"))) / 3.6e9
+    hours = F.timestamp_diff("MICROSECOND", F.col("execution_start_date"), ts(now)) / 3.6e9
     return open_runs.join(logged, "task_key", "left").select(
         "task_key", "task_name", "execution_start_date", hours.cast("double").alias("hours_open"),
         F.coalesce(F.col("__has"), F.lit(False)).alias("has_message"),

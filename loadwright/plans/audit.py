@@ -22,6 +22,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from loadwright.functions.time import ts
+
 from loadwright.operators import changes as ch
 from loadwright.operators import ledger as L
 from loadwright.operators.keys import assign_keys, max_key, running_sum
@@ -51,9 +53,9 @@ def start_records(started: DataFrame, now: dt.datetime) -> DataFrame:
     """Ledger start records for requests that carry ``task_key``, their window and initial count."""
     return started.select(
         "task_key", "parent_task_key", "task_name", "task_group",
-        F.lit(now).cast("timestamp_ntz").alias("execution_start_date"),
+        ts(now).alias("execution_start_date"),
         _cdc_type(F.col("cdc_type")).alias("cdc_type"),
-        "cdc_min_date", F.lit(now).cast("timestamp_ntz").alias("cdc_max_date"), "sys_change_version_start",
+        "cdc_min_date", ts(now).alias("cdc_max_date"), "sys_change_version_start",
         *[F.col(r).alias(s) for r, s in zip(L.REQUEST_SOURCE, L.SOURCE)],
         "target_initial_row_count", "source_type", *L.DESTINATION, "destination_object_view_name", "pipeline_run_id",
     )
@@ -92,7 +94,7 @@ def end_records(runs: DataFrame, now: dt.datetime) -> DataFrame:
     """End records for runs carrying load counts: stop now, end version 0, success."""
     return runs.select(
         "task_key", "task_name",
-        F.lit(now).cast("timestamp_ntz").alias("execution_stop_date"),
+        ts(now).alias("execution_stop_date"),
         F.lit(0).cast("bigint").alias("sys_change_version_end"),
         "extract_row_count", "target_final_row_count",
         F.lit(True).alias("successful_processing_ind"),
@@ -135,7 +137,7 @@ def failure_messages(failures: DataFrame, existing: DataFrame, now: dt.datetime,
     keyed = assign_keys(failures, existing, "message_log_key", list(order_by), existing_key="message_log_key")
     return keyed.select(
         "message_log_key", "pipeline_run_id", F.col("task_key").cast("bigint"), "task_name",
-        F.lit(message_type).alias("message_type"), F.lit(now).cast("timestamp_ntz").alias("message_date"),
+        F.lit(message_type).alias("message_type"), ts(now).alias("message_date"),
         F.lit(location).alias("message_location"), F.substring(F.col(message_col), 1, MESSAGE_LIMIT).alias("message"),
     )
 
@@ -170,10 +172,10 @@ def change_rows_as_time_entries(extracted: DataFrame, now: dt.datetime, user: st
             F.expr("try_cast(get_json_object(payload, '$.time_in_minutes') as int)").alias("time_in_minutes"),
             F.expr("try_cast(get_json_object(payload, '$.billable') as boolean)").alias("billable"),
             F.col("task_key").alias("created_task_key"),
-            F.lit(now).cast("timestamp_ntz").alias("created_at"),
+            ts(now).alias("created_at"),
             F.lit(user).alias("created_by"),
             F.col("task_key").alias("etl_task_key"),
-            F.lit(now).cast("timestamp_ntz").alias("updated_at"),
+            ts(now).alias("updated_at"),
             F.lit(user).alias("updated_by"),
             (F.col("sys_change_operation") == F.lit("D")).alias("is_deleted"),
         ),
@@ -197,15 +199,15 @@ def sequential_windows(started: DataFrame, ledger: DataFrame, now: dt.datetime)
     joined = started.join(marks, [started[r] == marks[r] for r in L.REQUEST_SOURCE], "left").drop(*[marks[r] for r in L.REQUEST_SOURCE])
     rank = F.row_number().over(Window.partitionBy(*L.REQUEST_SOURCE).orderBy("requested_at", "request_id"))
     joined = joined.withColumn("__k", rank)
-    follows_batch = (F.col("__k") > 1) & (F.col("__stop").isNull() | (F.col("__stop") <= F.lit(now)))
-    mark = F.when(follows_batch, F.lit(now)).otherwise(F.coalesce(F.col("__mark"), F.lit(L.EPOCH)))
+    follows_batch = (F.col("__k") > 1) & (F.col("__stop").isNull() | (F.col("__stop") <= ts(now)))
+    mark = F.when(follows_batch, ts(now)).otherwise(F.coalesce(F.col("__mark"), ts(L.EPOCH)))
     version = F.when(follows_batch, F.lit(0)).otherwise(F.coalesce(F.col("__ver"), F.lit(L.NO_VERSION)))
     full = L.is_full_load(F.col("full_load_ind"))
     return joined.withColumns(
         {
             "full_load": full,
-            "cdc_min_date": F.when(full, F.lit(L.EPOCH)).otherwise(mark).cast("timestamp_ntz"),
-            "cdc_max_date": F.lit(now).cast("timestamp_ntz"),
+            "cdc_min_date": F.when(full, ts(L.EPOCH)).otherwise(mark).cast("timestamp_ntz"),
+            "cdc_max_date": ts(now),
             "sys_change_version_start": version.cast("bigint"),
         }
     ).drop("__stop", "__mark", "__ver", "__k")
@@ -298,19 +300,18 @@ def backfill_in_windows(spark: SparkSession, root: str, now: dt.datetime = NOW,
     lower = mark[0] if mark is not None and mark[0] is not None else L.EPOCH
     step_us = int(step.total_seconds() * 1_000_000)
     n = max(0, math.ceil((now - lower).total_seconds() * 1_000_000 / step_us)) if lower < now else 0
-    lo_us = F.unix_micros(F.lit(lower).cast("timestamp_ntz").cast("timestamp"))
     windows = spark.range(1, n + 1).select(F.col("id").cast("int").alias("iteration"))
     windows = windows.select(
         "iteration",
-        F.timestamp_micros(lo_us + (F.col("iteration") - 1) * step_us).cast("timestamp_ntz").alias("cdc_min_date"),
-        F.least(F.timestamp_micros(lo_us + F.col("iteration") * step_us).cast("timestamp_ntz"), F.lit(now).cast("timestamp_ntz")).alias("cdc_max_date"),
+        F.timestamp_add("MICROSECOND", (F.col("iteration") - 1) * step_us, ts(lower)).alias("cdc_min_date"),
+        F.least(F.timestamp_add("MICROSECOND", F.col("iteration") * step_us, ts(lower)), ts(now)).alias("cdc_max_date"),
     )
     feed = read_table(spark, root, "source_changes")
     for c, v in zip(ch.CHANGE_SOURCE, source):
         feed = feed.filter(F.col(c) == F.lit(v))
-    feed = feed.filter((F.col("changed_at") > F.lit(lower)) & (F.col("changed_at") <= F.lit(now)))
-    t_us = F.unix_micros(F.col("changed_at").cast("timestamp"))
-    placed = feed.select(F.ceil((t_us - lo_us) / F.lit(step_us)).cast("int").alias("iteration"), "sys_change_version")
+    feed = feed.filter((F.col("changed_at") > ts(lower)) & (F.col("changed_at") <= ts(now)))
+    since = F.timestamp_diff("MICROSECOND", ts(lower), F.col("changed_at"))
+    placed = feed.select(F.ceil(since / F.lit(step_us)).cast("int").alias("iteration"), "sys_change_version")
     counts = placed.groupBy("iteration").agg(F.countDistinct("sys_change_version").alias("changes"))
     result = windows.join(counts, "iteration", "left").select(
         "iteration", "cdc_min_date", "cdc_max_date", F.coalesce(F.col("changes"), F.lit(0)).cast("bigint").alias("changes")
@@ -320,7 +321,7 @@ def backfill_in_windows(spark: SparkSession, root: str, now: dt.datetime = NOW,
     runs = result.select(
         (F.lit(base) + F.col("iteration")).cast("bigint").alias("task_key"),
         F.lit("backfill " + ".".join(source)).alias("task_name"),
-        F.lit(now).cast("timestamp_ntz").alias("execution_start_date"),
+        ts(now).alias("execution_start_date"),
         "cdc_min_date", "cdc_max_date",
         *[F.lit(v).alias(c) for c, v in zip(L.SOURCE, source)],
         F.lit(0).cast("bigint").alias("target_initial_row_count"),
@@ -352,8 +353,8 @@ def merge_increment_into_target(spark: SparkSession, root: str, now: dt.datetime
     counts = increment.groupBy(*ch.CHANGE_SOURCE).agg(F.count(F.lit(1)).alias("__n"))
     runs = assign_keys(counts, ledger, "task_key", ch.CHANGE_SOURCE).select(
         "task_key", F.lit("merge current state").alias("task_name"),
-        F.lit(now).cast("timestamp_ntz").alias("execution_start_date"),
-        F.lit(L.EPOCH).cast("timestamp_ntz").alias("cdc_min_date"), F.lit(now).cast("timestamp_ntz").alias("cdc_max_date"),
+        ts(now).alias("execution_start_date"),
+        ts(L.EPOCH).alias("cdc_min_date"), ts(now).alias("cdc_max_date"),
         *[F.col(c).alias(s) for c, s in zip(ch.CHANGE_SOURCE, L.SOURCE)],
         F.lit(0).cast("bigint").alias("target_initial_row_count"),
         F.col("__n").cast("bigint").alias("extract_row_count"), F.col("__n").cast("bigint").alias("target_final_row_count"),

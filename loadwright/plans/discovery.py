@@ -40,7 +40,7 @@ def list_entities(spark: SparkSession, root: str) -> DataFrame:
 def validate_api_pages(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
     """Pages of entity folders that cannot be loaded, with the reason; they are copied to quarantine."""
     parsed = parsed_pages(spark, root)
-    bad = parsed.filter(F.col("reason").isNotNull()).select("page_path", "table_name", "reason", "landed_at", "body")
+    bad = D.invalid_pages(parsed, ("page_path", "table_name", "reason", "landed_at", "body"))
     quarantine = quarantine or fresh_run_dir(spark, "pages") + "/quarantine"
     bad.write.mode("overwrite").parquet(quarantine)
     return spark.read.parquet(quarantine).select("page_path", "table_name", "reason")
@@ -154,8 +154,7 @@ def land_api_pages(spark: SparkSession, root: str, out_dir: str | None = None) -
     """
     out_dir = out_dir or fresh_run_dir(spark, "landing")
     parsed, recs, catalog, clashing, columns = _landing(spark, root, out_dir)
-    parsed.filter(F.col("reason").isNotNull()).select("page_path", "table_name", "reason", "landed_at", "body") \
-        .write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    D.invalid_pages(parsed, ("page_path", "table_name", "reason", "landed_at", "body")).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     write_definitions(D.table_definitions(catalog), f"{out_dir}/landing.sql")
     for name, cols in sorted(columns.items()):
         if name not in clashing:
@@ -189,7 +188,7 @@ def latest_record_versions(spark: SparkSession, root: str) -> DataFrame:
 
 def nested_value_fields(spark: SparkSession, root: str) -> DataFrame:
     """Fields holding JSON objects or arrays, with counts of each."""
-    return D.nested_value_fields(parsed_pages(spark, root))
+    return D.nested_value_fields(D.parse_pages(read_api_pages(spark, root), keep_variants=True))
 
 
 def approx_distinct_records_per_entity(spark: SparkSession, root: str) -> DataFrame:

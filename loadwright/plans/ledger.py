@@ -13,6 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadwright.functions.time import ts
+
 from loadwright.operators import changes as ch
 from loadwright.operators import destination as dst
 from loadwright.operators import ledger as L
@@ -315,5 +317,5 @@ def recover_interrupted_loads(spark: SparkSession, root: str, destinations=DESTI
     return out.select(
         *L.SOURCE, "task_key",
         F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("stamped_rows"),
-        F.coalesce(F.col("__mark"), F.lit(L.EPOCH)).cast("timestamp_ntz").alias("restart_cdc_min_date"),
+        F.coalesce(F.col("__mark"), ts(L.EPOCH)).cast("timestamp_ntz").alias("restart_cdc_min_date"),
     )

@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadwright.functions.time import ts
+
 from loadwright.operators import discovery as D
 from loadwright.operators.keys import max_key
 from loadwright.sources.ledger_store import LedgerStore
@@ -46,7 +48,7 @@ def stream_discover_columns(spark: SparkSession, pages_dir: str, work_dir: str,
     quarantine = f"{work_dir}/quarantine"
 
     def keep_invalid(batch: DataFrame, batch_id: int) -> None:
-        _overwrite_partition(batch.filter(F.col("reason").isNotNull()).select("page_path", "table_name", "reason", "landed_at", "body"), quarantine, batch_id)
+        _overwrite_partition(D.invalid_pages(batch, ("page_path", "table_name", "reason", "landed_at", "body")), quarantine, batch_id)
 
     run_until_caught_up(
         pages.writeStream.foreachBatch(keep_invalid).option("checkpointLocation", f"{work_dir}/checkpoints/quarantine")
@@ -90,14 +92,14 @@ def stream_extract_changes(spark: SparkSession, changes_dir: str, work_dir: str,
             n = rows.count()
             run = spark.range(1).select(
                 F.lit(key).cast("bigint").alias("task_key"), F.lit(f"stream changes batch {batch_id}").alias("task_name"),
-                F.lit(stamp).cast("timestamp_ntz").alias("execution_start_date"),
-                F.lit(stamp).cast("timestamp_ntz").alias("cdc_min_date"), F.lit(stamp).cast("timestamp_ntz").alias("cdc_max_date"),
+                ts(stamp).alias("execution_start_date"),
+                ts(stamp).alias("cdc_min_date"), ts(stamp).alias("cdc_max_date"),
                 F.lit(-1).cast("bigint").alias("sys_change_version_start"), F.lit(0).cast("bigint").alias("target_initial_row_count"),
             )
             store.append_starts(run)
             _overwrite_partition(rows, landing, batch_id)
             store.append_ends(run.select(
-                "task_key", F.lit(stamp).cast("timestamp_ntz").alias("execution_stop_date"), F.lit(0).alias("sys_change_version_end"),
+                "task_key", ts(stamp).alias("execution_stop_date"), F.lit(0).alias("sys_change_version_end"),
                 F.lit(n).alias("extract_row_count"), F.lit(n).alias("target_final_row_count"), F.lit(True).alias("successful_processing_ind"),
             ))
         finally:
