@@ -76,6 +76,11 @@ def task_contexts(spark: SparkSession, root: str) -> DataFrame:
     return L.task_contexts(ledger(spark, root))
 
 
+def task_context_json(spark: SparkSession, root: str) -> DataFrame:
+    """Per source, the most recently started run's context as one JSON object, for later load steps."""
+    return L.task_context_json(L.task_contexts(ledger(spark, root)))
+
+
 def assign_keys(spark: SparkSession, root: str) -> DataFrame:
     """New task keys for every load request, above every key in the ledger, in request order."""
     reqs = requests(spark, root).select("request_id", "requested_at")

@@ -164,3 +164,32 @@ def test_catalog_ignores_page_order(spark):
     ca = D.column_catalog(D.list_entities(a), D.discover_columns(D.explode_records(a)))
     cb = D.column_catalog(D.list_entities(b), D.discover_columns(D.explode_records(b)))
     assert sorted(ca.collect()) == sorted(cb.collect())
+
+
+def test_nested_fields_and_drift(spark, root):
+    import json
+
+    rows = pq.read_table(f"{root}/api_pages.parquet").to_pylist()
+    kinds, drift = {}, {}
+    for r in rows:
+        if ref.entity(r["page_path"]) is None:
+            continue
+        name, reason, member = ref.check(r["page_path"], r["body"])
+        if reason:
+            continue
+        raw = json.loads(r["body"])[name.lower()]
+        seen = set()
+        for rec in raw.values():
+            for k, v in rec.items():
+                if isinstance(v, (dict, list)):
+                    o, a = kinds.get((name, k), (0, 0))
+                    kinds[(name, k)] = (o + isinstance(v, dict), a + isinstance(v, list))
+                if k != "id":
+                    seen.add(k)
+        for k in seen:
+            lo, hi, n = drift.get((name, k), (r["landed_at"].date(), r["landed_at"].date(), 0))
+            drift[(name, k)] = (min(lo, r["landed_at"].date()), max(hi, r["landed_at"].date()), n + 1)
+    got = {(r.table_name, r.column_name): (r.object_values, r.array_values) for r in jobs.nested_value_fields(spark, root).collect()}
+    assert got == kinds
+    got = {(r.table_name, r.column_name): (r.first_seen_date, r.last_seen_date, r.pages_with_field) for r in jobs.schema_drift_by_day(spark, root).collect()}
+    assert got == drift
