@@ -102,27 +102,41 @@ def resolve_destination(df: DataFrame, destinations: dict, cols=DESTINATION, out
     return df.withColumn(out, (expr.otherwise(F.lit(None)) if expr is not None else F.lit(None)).cast("string"))
 
 
-def key_counts(destination: DataFrame, key: str = "etl_task_key") -> DataFrame:
-    """Rows per load key of a destination table: one grouped scan of a single column."""
-    return destination.groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
+def key_counts(destination: DataFrame, key: str = "etl_task_key", version_col: str | None = None) -> DataFrame:
+    """Rows per load key of a destination table: one grouped scan of one or two columns.
+
+    With ``version_col``, also the largest change version each key wrote (``max_version``).
+    """
+    aggs = [F.count(F.lit(1)).alias("rows")]
+    if version_col is not None:
+        aggs.append(F.max(F.col(version_col)).cast("bigint").alias("max_version"))
+    return destination.groupBy(key).agg(*aggs)
 
 
 def load_counts(runs: DataFrame, counts: DataFrame, total: int, key: str = "etl_task_key") -> DataFrame:
     """Per run: rows stamped with its key (0 if none) and the destination's total rows.
 
     A run whose source type is exactly 'Master' reports zeros. ``counts`` is
-    ``key_counts`` of the destination and ``total`` its row count.
+    ``key_counts`` of the destination and ``total`` its row count. When the
+    counts carry ``max_version``, ``max_change_version`` is the largest version
+    the run wrote (its start version when it wrote none); otherwise 0.
     """
-    stamped = counts.filter(F.col(key).isNotNull()).select(F.col(key).alias("task_key"), F.col("rows"))
+    with_version = "max_version" in counts.columns
+    cols = [F.col(key).alias("task_key"), F.col("rows")] + ([F.col("max_version")] if with_version else [])
+    stamped = counts.filter(F.col(key).isNotNull()).select(*cols)
     joined = runs.join(stamped, "task_key", "left")
     master = F.coalesce(F.col("source_type") == F.lit("Master"), F.lit(False))
+    version = (
+        F.coalesce(F.col("max_version"), F.col("sys_change_version_start") if "sys_change_version_start" in runs.columns else F.lit(None))
+        if with_version else F.lit(0)
+    )
     return joined.withColumns(
         {
             "extract_row_count": F.when(master, F.lit(0)).otherwise(F.coalesce(F.col("rows"), F.lit(0))).cast("bigint"),
             "target_final_row_count": F.when(master, F.lit(0)).otherwise(F.lit(total)).cast("bigint"),
-            "max_change_version": F.lit(0).cast("bigint"),
+            "max_change_version": version.cast("bigint"),
         }
-    ).drop("rows")
+    ).drop("rows", *(["max_version"] if with_version else []))
 
 
 def failure_report(ledger: DataFrame, messages: DataFrame) -> DataFrame:

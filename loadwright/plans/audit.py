@@ -157,20 +157,23 @@ def log_failures(spark: SparkSession, root: str, now: dt.datetime = NOW, message
     return rows.withColumn("write_status", F.lit(error or "Success")) if error else rows
 
 
-def _payload_field(name, dtype):
-    return F.get_json_object(F.col("payload"), f"$.{name}").cast(dtype)
+# Fields of a time-entry change's payload that land in the destination, with their types.
+PAYLOAD_FIELDS = {"workspace_id": "bigint", "user_id": "bigint", "story_id": "bigint", "time_in_minutes": "int", "billable": "boolean"}
+
+
+def with_payload_fields(changes: DataFrame) -> DataFrame:
+    """Adds the payload's destination fields as typed columns, parsing each payload once."""
+    schema = "struct<" + ", ".join(f"{k}: string" for k in PAYLOAD_FIELDS) + ">"
+    parsed = changes.withColumn("__p", F.from_json(F.col("payload"), schema))
+    return parsed.withColumns({f"__f_{k}": F.expr(f"try_cast(__p.{k} as {t})") for k, t in PAYLOAD_FIELDS.items()}).drop("__p")
 
 
 def change_rows_as_time_entries(extracted: DataFrame, now: dt.datetime, user: str = LOAD_USER) -> DataFrame:
-    """Destination rows for extracted changes: entry id = record id, stamped with the run's key."""
+    """Destination rows for extracted changes (with ``with_payload_fields``): entry id = record id, stamped with the run's key."""
     return conform(
         extracted.select(
             F.col("record_id").alias("time_entry_id"),
-            F.expr("try_cast(get_json_object(payload, '$.workspace_id') as bigint)").alias("workspace_id"),
-            F.expr("try_cast(get_json_object(payload, '$.user_id') as bigint)").alias("user_id"),
-            F.expr("try_cast(get_json_object(payload, '$.story_id') as bigint)").alias("story_id"),
-            F.expr("try_cast(get_json_object(payload, '$.time_in_minutes') as int)").alias("time_in_minutes"),
-            F.expr("try_cast(get_json_object(payload, '$.billable') as boolean)").alias("billable"),
+            *[F.col(f"__f_{k}").alias(k) for k in PAYLOAD_FIELDS],
             F.col("task_key").alias("created_task_key"),
             ts(now).alias("created_at"),
             F.lit(user).alias("created_by"),
@@ -239,15 +242,17 @@ def audited_incremental_load(spark: SparkSession, root: str, now: dt.datetime =
     base_counts = L.key_counts(base)
     base_total = int(base_counts.agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0])
 
-    open_windows = broadcast_if_small(
-        windowed.filter(F.col("cdc_min_date") < F.col("cdc_max_date")).select("task_key", *L.REQUEST_SOURCE, "cdc_min_date", "cdc_max_date")
-    )
-    feed = read_table(spark, root, "source_changes")
-    cond = [feed[c] == open_windows[c] for c in L.REQUEST_SOURCE] + [
-        feed["changed_at"] > open_windows["cdc_min_date"], feed["changed_at"] <= open_windows["cdc_max_date"]
-    ]
-    extracted = feed.join(open_windows, cond).select(open_windows["task_key"], *[feed[c] for c in ch.CHANGE_COLUMNS], feed["record_id"])
-    extracted = extracted.dropDuplicates(["task_key", "sys_change_version"])
+    open_windows = windowed.filter(F.col("cdc_min_date") < F.col("cdc_max_date")).select("task_key", *L.REQUEST_SOURCE, "cdc_min_date", "cdc_max_date")
+    # Copies share a version, so collapse them once in the feed (filtered to the batch's sources
+    # and time span) rather than in the join output, which full loads can make many times larger.
+    span = open_windows.select(*L.REQUEST_SOURCE).distinct()
+    feed = read_table(spark, root, "source_changes").filter(F.col("changed_at") <= ts(now))
+    feed = with_payload_fields(feed.join(F.broadcast(span), L.REQUEST_SOURCE, "left_semi").dropDuplicates(["sys_change_version"]))
+    windows = broadcast_if_small(open_windows.select(
+        "task_key", *[F.col(c).alias(f"__w_{c}") for c in L.REQUEST_SOURCE], F.col("cdc_min_date").alias("__lo"), F.col("cdc_max_date").alias("__hi")
+    ))
+    cond = [F.col(c) == F.col(f"__w_{c}") for c in L.REQUEST_SOURCE] + [F.col("changed_at") > F.col("__lo"), F.col("changed_at") <= F.col("__hi")]
+    extracted = feed.join(windows, cond).select("task_key", "record_id", "sys_change_operation", *[f"__f_{k}" for k in PAYLOAD_FIELDS])
     loaded = change_rows_as_time_entries(extracted, now)
 
     appended = loaded.groupBy(F.col("etl_task_key").alias("task_key")).agg(F.count(F.lit(1)).alias("__appended"))

@@ -200,3 +200,11 @@ def test_volume_anomalies_flag_planted_outlier(spark):
         rows.append(tuple(r[f.name] for f in LEDGER_SCHEMA.fields))
     flagged = [r.task_key for r in L.load_volume_anomalies(spark.createDataFrame(rows, LEDGER_SCHEMA)).filter("is_anomaly").collect()]
     assert flagged == [20]
+
+
+def test_load_counts_report_written_versions(spark):
+    dest = spark.createDataFrame([(7, 10), (7, 12), (22, 5)], "etl_task_key long, version long")
+    runs = spark.createDataFrame([(7, "Table", 3), (22, "Table", 1), (99, "Table", 40)], "task_key long, source_type string, sys_change_version_start long")
+    counts = L.key_counts(dest, version_col="version")
+    got = {r.task_key: r.max_change_version for r in L.load_counts(runs, counts, 3).collect()}
+    assert got == {7: 12, 22: 5, 99: 40}
