@@ -125,7 +125,7 @@ US_ELECTION_RULES = [DayAfterNthWeekday(11, MONDAY, 1, "Election Day")]
 
 US_RULES = US_FIXED_RULES + US_NTH_WEEKDAY_RULES + US_EDGE_WEEKDAY_RULES + US_ELECTION_RULES
 
-# The original procedure's US output: only its fixed-date rules ever fire, and
+# The legacy calendar build's US output: only its fixed-date rules ever fire, and
 # 4 July carries the label it was written with.
 US_COMPAT_RULES = [
     FixedDay(12, 25, "Christmas Day"),

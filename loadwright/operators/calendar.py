@@ -126,7 +126,7 @@ def with_weekday_occurrences(df: DataFrame, d: str = "date", count_from: str | N
 
     ``day_of_quarter`` is that occurrence within the quarter (1-14), not a day
     count. Values are calendar-true; with ``count_from`` naming a start-date
-    column, dates before it are not counted (the original procedure's way).
+    column, dates before it are not counted (as the legacy calendar build counted).
     """
     return df.withColumns(
         {
@@ -214,7 +214,7 @@ def with_holiday_flags(df: DataFrame, d: str = "date", us_rules=H.US_RULES, uk_r
 def calendar_attributes(df: DataFrame, d: str = "date", compat: bool = False, count_from: str | None = None) -> DataFrame:
     """Adds all 36 calendar columns for date column ``d`` (``date`` is ``d`` itself).
 
-    ``compat`` reproduces the original procedure: only the fixed-date US rules,
+    ``compat`` reproduces the legacy calendar build: only the fixed-date US rules,
     its spelling of 4 July, and occurrence counts from ``count_from``.
     """
     us_rules = H.US_COMPAT_RULES if compat else H.US_RULES

@@ -247,7 +247,7 @@ def audited_incremental_load(spark: SparkSession, root: str, now: dt.datetime =
     # and time span) rather than in the join output, which full loads can make many times larger.
     span = open_windows.select(*L.REQUEST_SOURCE).distinct()
     feed = read_table(spark, root, "source_changes").filter(F.col("changed_at") <= ts(now))
-    feed = with_payload_fields(feed.join(F.broadcast(span), L.REQUEST_SOURCE, "left_semi").dropDuplicates(["sys_change_version"]))
+    feed = with_payload_fields(feed.join(broadcast_if_small(span), L.REQUEST_SOURCE, "left_semi").dropDuplicates(["sys_change_version"]))
     windows = broadcast_if_small(open_windows.select(
         "task_key", *[F.col(c).alias(f"__w_{c}") for c in L.REQUEST_SOURCE], F.col("cdc_min_date").alias("__lo"), F.col("cdc_max_date").alias("__hi")
     ))

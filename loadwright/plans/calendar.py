@@ -145,7 +145,7 @@ def build_date_dimension(spark: SparkSession, root: str, path: str | None = None
 
 
 def build_date_dimension_compat(spark: SparkSession, root: str) -> DataFrame:
-    """The calendar exactly as the original procedure computes it, for side-by-side comparison.
+    """The calendar as the legacy calendar build computed it, for side-by-side comparison.
 
     Only the six fixed-date US rules fire, 4 July is 'Independance Day', and the
     weekday occurrence counters start at the range's first date.

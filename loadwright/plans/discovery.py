@@ -100,7 +100,14 @@ def flatten_records(spark: SparkSession, root: str, entity: str = DEFAULT_ENTITY
 
 def _landing(spark: SparkSession, root: str, out_dir: str):
     """Shared first half of the landing jobs: stage records once, build and store the catalog."""
-    parsed = parsed_pages(spark, root)
+    # Stage the parse once; records, quarantine and counts all read the staged pages.
+    pages = parsed_pages(spark, root)
+    staged = pages.select(
+        "page_path", "table_name", "source_file", "landed_at", "reason", "records",
+        F.when(F.col("reason").isNotNull(), F.col("body")).alias("body"),
+    )
+    staged.write.mode("overwrite").parquet(f"{out_dir}/pages")
+    parsed = spark.read.parquet(f"{out_dir}/pages")
     D.explode_records(parsed).write.mode("overwrite").partitionBy("table_name").parquet(f"{out_dir}/records")
     recs = spark.read.parquet(f"{out_dir}/records")
     entities = D.list_entities(parsed)
