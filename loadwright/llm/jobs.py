@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadwright.llm import byte_pair, near_duplicates, packing, quality_rules, repeated_passages, secret_scan, token_counts
+from loadwright.llm import (
+    byte_pair,
+    hamming_search,
+    language_model,
+    near_duplicates,
+    packing,
+    quality_rules,
+    repeated_passages,
+    secret_scan,
+    token_counts,
+    toxicity,
+)
 from loadwright.llm.columns import read_documents
 
 
@@ -82,3 +93,30 @@ def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
         "row.doc_id", n_bytes.alias("n_bytes"), (n_bytes - F.octet_length("kept")).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def document_toxicity(spark: SparkSession, root: str, most_labelled: int = toxicity.MOST_LABELLED) -> DataFrame:
+    """A toxicity score for every document, learnt from labelled documents outside the held-out third."""
+    docs = read_documents(spark, root).select("doc_id", "text")
+    labels = spark.read.parquet(f"{root.rstrip('/')}/labels.parquet").select("doc_id", "toxic")
+    held_out = lambda: F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(3)) == 1, F.lit(False))
+    known = labels.where(~held_out() & F.col("toxic").isNotNull()).dropDuplicates(["doc_id"])
+    sample = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_labelled)
+    model = toxicity.fit(docs.join(F.broadcast(sample), "doc_id"))
+    score = toxicity.toxicity(F.col("text"), model)
+    return docs.select("doc_id", held_out().alias("held_out"), score.alias("score")).withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def nearest_embeddings(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The ``k`` nearest vectors, by the bits of their sign codes, for every vector whose id is divisible by 20."""
+    vectors = spark.read.parquet(f"{root.rstrip('/')}/embeddings.parquet")
+    codes = vectors.select(F.col("vec_id").alias("id"), hamming_search.sign_code(F.col("embedding")).alias("code"))
+    return hamming_search.nearest_codes(codes, codes.where("id % 20 = 0"), k)
+
+
+def document_likelihood(spark: SparkSession, root: str) -> DataFrame:
+    """How probable every document is, learnt from the nine tenths that are not held out."""
+    docs = read_documents(spark, root).select("doc_id", "text")
+    held_out = F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(10)) == 0, F.lit(False))
+    scored = language_model.score_texts(docs.withColumn("held_out", held_out), ~held_out, vocabulary("byte_bpe_50k.json"))
+    return scored.select("row.doc_id", "row.held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
