@@ -116,7 +116,7 @@ def repeated_windows(segments: list[bytes], places: list[int], gram: int, size:
     for (k, at), part in zip(cut, parts, strict=True):
         hits = [i for i in range(len(part) - size + 1) if start + i in twice]
         edges = [i for i, h in enumerate(hits) if not i or h != hits[i - 1] + 1]
-        for e, after in zip(edges, [*edges[1:], len(hits)], strict=True):
+        for e, after in pairwise([*edges, len(hits)]):
             yield k, at + hits[e], at + hits[after - 1]
         start += len(part) + 1
 

@@ -51,6 +51,15 @@ def test_suffix_order_is_sorted():
         assert repeated_passages.suffix_order(text, n) == sorted(range(n), key=lambda i: text[i:])
 
 
+def test_segments_alike_on_one_side_only_share_no_window():
+    """One partner has the same left side and another the same right side, so no whole window is shared."""
+    gram, rng = b"g" * 32, random.Random(5)
+    a, b, c, d = (bytes(rng.choices(b"abcdef", k=100)) for _ in range(4))
+    segments = [a + gram + b, a + gram + c, d + gram + b]
+    assert list(repeated_passages.repeated_windows(segments, [100] * 3, 32)) == []
+    assert list(repeated_passages.repeated_windows([*segments, b"x" + segments[0]], [100, 100, 100, 101], 32)) == [(0, 0, 32), (3, 1, 33)]
+
+
 def test_long_texts_are_filed_in_blocks(monkeypatch):
     text = "".join(random.Random(4).choices("abc ", k=5000)).encode()
     whole = repeated_passages.file_windows(text, 32)
