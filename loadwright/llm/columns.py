@@ -25,3 +25,9 @@ def words_of(text: Column) -> Column:
 
 def read_documents(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/documents.parquet")
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Deletes a table that the same run wrote and no longer reads."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)

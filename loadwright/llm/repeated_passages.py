@@ -26,13 +26,14 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadwright.llm.columns import remove
 from loadwright.llm.rolling import WORD, Substrings
 from loadwright.session import fresh_run_dir
 
 SIZE = 200
 GRAMS = (32, 96, 160, 200)
-# Different segments of one gram that one task compares.
-MOST_SEGMENTS = 5000
+# Different segments of one gram that one task compares, at most 8 MB of text.
+MOST_SEGMENTS = 20_000
 BLOCK = 1 << 20
 # A byte that no UTF-8 text holds.
 BREAK = b"\xff"
@@ -192,6 +193,7 @@ def repeated_places(df: DataFrame, text: str = "text", size: int = SIZE, most: i
         filed = stored(file_texts(pieces, gram, size), f"{gram}-filed")
         common = filed.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
         shared = stored(filed.join(common, "gram"), f"{gram}-shared")
+        remove(spark, f"{base}/{gram}-filed")
         at = F.min(F.struct("id", "first", "last", "place")).alias("at")
         kinds = stored(shared.groupBy("gram", "segment").agg(F.count("*").alias("n"), at), f"{gram}-segments")
         twice = kinds.where("n > 1").select("gram", "segment")

@@ -34,7 +34,7 @@ def brute(texts, size=200):
         yield len(b), sum(gone), sum(g and not (i and gone[i - 1]) for i, g in enumerate(gone)), hashlib.sha256(kept).hexdigest()
 
 
-@pytest.mark.parametrize("most", [5000, 3])
+@pytest.mark.parametrize("most", [20_000, 3])
 def test_repeated_bytes_match_a_count_of_all_windows(spark, tmp_path, monkeypatch, most):
     """With few segments allowed in a group, common grams go through all longer ones."""
     monkeypatch.setattr(repeated_passages.without_repeats, "__defaults__", ("text", 200, most))
