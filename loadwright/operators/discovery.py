@@ -23,6 +23,9 @@ FILE_COLUMN = "source_file"
 RECORD_ID_FIELD = "id"
 # Width of every landing column in the generated definitions.
 LANDING_WIDTH = 5000
+# The plain JSON reader without its limits on the length of strings and numbers.
+NO_LIMITS = {"maxStringLen": "2147483647", "maxNumLen": "2147483647"}
+LONGEST_VARIANT = 16_000_000
 REASONS = ["bad_json", "duplicate_key", "missing_member", "record_not_object"]
 
 
@@ -45,8 +48,10 @@ def parse_pages(pages: DataFrame, prefix: str = EXPORT_PREFIX, keep_variants: bo
     folders are dropped. With ``keep_variants``, ``record_values`` holds the same
     records with each field as a variant, to inspect value types.
 
-    Each body is parsed once, into a variant. Only a body the variant parser
-    rejects is tokenized a second time (``json_object_keys``), to tell
+    Each body is parsed once, into a variant, and scanned for text after its first
+    value. A variant holds integers of up to 38 digits and strings of up to 16 MB, so
+    bodies beyond that take their fields from the plain JSON reader. Only a body the
+    variant parser rejects is tokenized a second time (``json_object_keys``), to tell
     malformed JSON from a repeated key.
     """
     p = pages.withColumn("table_name", entity_of(F.col("page_path"), prefix)).filter(F.col("table_name").isNotNull())
@@ -61,21 +66,28 @@ def parse_pages(pages: DataFrame, prefix: str = EXPORT_PREFIX, keep_variants: bo
             "__is_object": F.expr("try_cast(__member as map<string, variant>)").isNotNull(),
         }
     )
+    body, member = F.col("body"), F.lower(F.col("table_name"))
+    single = F.coalesce(F.size(F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>", NO_LIMITS)) == 1, F.lit(False))
+    large = F.length(body) > LONGEST_VARIANT
+    fields = F.from_json(F.try_element_at(F.from_json(body, "map<string,string>", NO_LIMITS), member), "map<string,map<string,string>>", NO_LIMITS)
+    p = p.withColumn("__plain", F.when(large | body.rlike("[0-9]{39}"), fields))
     unparsed = F.when(F.expr("json_object_keys(body)").isNull(), F.lit("bad_json")).otherwise(F.lit("duplicate_key"))
     reason = (
         F.when(F.col("body").isNull() | (F.col("body") == F.lit("")), F.lit("bad_json"))
+        .when(~single, F.lit("bad_json"))
+        .when(large & F.col("__v").isNull() & F.col("__plain").isNotNull(), F.lit(None))
         .when(F.col("__v").isNull(), unparsed)
         .when(F.col("__doc").isNull(), F.lit("bad_json"))
         .when(F.col("__member").isNull() | ~F.col("__is_object"), F.lit("missing_member"))
         .when(F.exists(F.map_values(F.col("__records")), lambda r: r.isNull()), F.lit("record_not_object"))
     )
     p = p.withColumn("reason", reason)
-    p = p.withColumn("records", F.when(F.col("reason").isNull(), F.col("__records")))
+    p = p.withColumn("records", F.when(F.col("reason").isNull(), F.coalesce("__plain", "__records")))
     if keep_variants:
         p = p.withColumn(
             "record_values", F.when(F.col("reason").isNull(), F.expr("try_cast(__member as map<string, map<string, variant>>)"))
         )
-    return p.drop("__v", "__doc", "__member", "__records", "__is_object")
+    return p.drop("__v", "__doc", "__member", "__records", "__is_object", "__plain")
 
 
 def list_entities(parsed: DataFrame) -> DataFrame:
@@ -141,6 +153,12 @@ def case_clashes(catalog: DataFrame) -> DataFrame:
     return folded.filter(F.size("names") >= 2)
 
 
+def clashing_tables(catalog: DataFrame) -> DataFrame:
+    """Entities that cannot land: two of their columns are equal when case is ignored, fixed ones included."""
+    folded = catalog.groupBy("table_name", F.lower("column_name").alias("folded_name")).count()
+    return folded.filter("count > 1").select("table_name").distinct()
+
+
 def _quote(name: Column) -> Column:
     return F.concat(F.lit("`"), F.replace(name, F.lit("`"), F.lit("``")), F.lit("`"))
 
@@ -148,7 +166,7 @@ def _quote(name: Column) -> Column:
 def table_definitions(catalog: DataFrame, target_ns: str = "discovery_raw.landing", stage_ns: str = "discovery_raw.stage",
                       stage_prefix: str = "stg_", width: int = LANDING_WIDTH) -> DataFrame:
     """A target and a stage create statement per entity without a case clash, columns in ordinal order."""
-    clean = catalog.join(case_clashes(catalog).select("table_name").distinct(), "table_name", "left_anti")
+    clean = catalog.join(clashing_tables(catalog), "table_name", "left_anti")
     col_text = F.concat(_quote(F.col("column_name")), F.lit(f" varchar({width})"))
     per_table = clean.groupBy("table_name").agg(
         F.array_sort(F.collect_list(F.struct(F.col("ordinal"), col_text.alias("t")))).alias("__cols")

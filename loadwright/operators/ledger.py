@@ -334,6 +334,13 @@ def failure_message_templates(messages: DataFrame) -> DataFrame:
     )
 
 
+def _join_sources(rows: DataFrame, per_source: DataFrame) -> DataFrame:
+    """``rows`` with the columns of ``per_source`` for their source; null parts of a source match each other."""
+    other = per_source.withColumnsRenamed({c: f"__s_{c}" for c in SOURCE})
+    same = [F.col(c).eqNullSafe(F.col(f"__s_{c}")) for c in SOURCE]
+    return rows.join(other, same).drop(*[f"__s_{c}" for c in SOURCE])
+
+
 def load_volume_anomalies(ledger: DataFrame, threshold: float = 3.5, accuracy: int = 10000) -> DataFrame:
     """Successful runs whose extract volume strays far from their source's usual volume.
 
@@ -348,9 +355,9 @@ def load_volume_anomalies(ledger: DataFrame, threshold: float = 3.5, accuracy: i
     )
     x = F.col("extract_row_count").cast("double")
     med = runs.groupBy(*SOURCE).agg(F.percentile_approx(x, 0.5, accuracy).alias("median_rows"), F.count(F.lit(1)).alias("source_runs"))
-    dev = runs.join(med, SOURCE).withColumn("__dev", F.abs(x - F.col("median_rows")))
+    dev = _join_sources(runs, med).withColumn("__dev", F.abs(x - F.col("median_rows")))
     mad = dev.groupBy(*SOURCE).agg(F.percentile_approx("__dev", 0.5, accuracy).alias("mad_rows"))
-    scored = dev.join(mad, SOURCE).withColumn(
+    scored = _join_sources(dev, mad).withColumn(
         "robust_z", F.lit(0.6745) * (x - F.col("median_rows")) / F.greatest(F.col("mad_rows"), F.lit(1.0))
     )
     return scored.select(

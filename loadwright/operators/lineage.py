@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 
 def parent_links(ledger: DataFrame) -> DataFrame:
     """(task_key, parent): the parent is the run whose key equals the trimmed, all-digit parent key text."""
-    text = F.trim(F.col("parent_task_key"))
-    digits = text.rlike("^[0-9]+$") & (F.length(text) <= 18)
-    runs = ledger.select("task_key", F.when(digits, text.cast("bigint")).alias("__p"))
+    text = F.regexp_replace(F.col("parent_task_key"), r"^\s+|\s+\z", "")
+    runs = ledger.select("task_key", F.when(text.rlike(r"^[0-9]+\z"), text.try_cast("bigint")).alias("__p"))
     keys = ledger.select(F.col("task_key").alias("__p")).distinct()
     known = runs.join(keys.withColumn("__known", F.lit(True)), "__p", "left")
     return known.select("task_key", F.when(F.col("__known"), F.col("__p")).alias("parent"))

@@ -27,9 +27,8 @@ from loadwright.functions.time import ts
 from loadwright.operators import changes as ch
 from loadwright.operators import ledger as L
 from loadwright.operators.keys import assign_keys, max_key, running_sum
-from loadwright.operators.util import broadcast_if_small
 from loadwright.plans.ledger import DESTINATIONS, NOW, destination_table, requests, run_load_counts
-from loadwright.session import fresh_run_dir
+from loadwright.session import exists, fresh_run_dir
 from loadwright.sources.ledger_store import LedgerStore
 from loadwright.sources.tables import TIME_ENTRY_SCHEMA, conform, read_table
 
@@ -46,7 +45,7 @@ def open_store(spark: SparkSession, root: str, path: str | None = None) -> Ledge
 
 
 def _cdc_type(col):
-    return F.when(F.trim(col).rlike("^[0-9]{1,18}$"), F.trim(col).cast("bigint"))
+    return F.when(F.trim(col).rlike(r"^[0-9]+\z"), F.trim(col).try_cast("bigint"))
 
 
 def start_records(started: DataFrame, now: dt.datetime) -> DataFrame:
@@ -198,7 +197,7 @@ def sequential_windows(started: DataFrame, ledger: DataFrame, now: dt.datetime)
         *[F.col(s).alias(r) for s, r in zip(L.SOURCE, L.REQUEST_SOURCE)],
         F.col("execution_stop_date").alias("__stop"), F.col("cdc_max_date").alias("__mark"), F.col("sys_change_version_end").alias("__ver"),
     )
-    marks = broadcast_if_small(marks)
+    marks = marks
     joined = started.join(marks, [started[r] == marks[r] for r in L.REQUEST_SOURCE], "left").drop(*[marks[r] for r in L.REQUEST_SOURCE])
     rank = F.row_number().over(Window.partitionBy(*L.REQUEST_SOURCE).orderBy("requested_at", "request_id"))
     joined = joined.withColumn("__k", rank)
@@ -239,6 +238,9 @@ def audited_incremental_load(spark: SparkSession, root: str, now: dt.datetime =
 
     table = sorted(set(destinations.values()))[0]
     base = destination_table(spark, root, table).select("etl_task_key")
+    if exists(spark, destination_path):
+        # Rows of earlier loads count too.
+        base = base.unionByName(spark.read.parquet(destination_path).select("etl_task_key"))
     base_counts = L.key_counts(base)
     base_total = int(base_counts.agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0])
 
@@ -247,10 +249,14 @@ def audited_incremental_load(spark: SparkSession, root: str, now: dt.datetime =
     # and time span) rather than in the join output, which full loads can make many times larger.
     span = open_windows.select(*L.REQUEST_SOURCE).distinct()
     feed = read_table(spark, root, "source_changes").filter(F.col("changed_at") <= ts(now))
-    feed = with_payload_fields(feed.join(broadcast_if_small(span), L.REQUEST_SOURCE, "left_semi").dropDuplicates(["sys_change_version"]))
-    windows = broadcast_if_small(open_windows.select(
+    # No window opens before this, so older files need not be read.
+    lowest = open_windows.agg(F.min("cdc_min_date")).first()[0]
+    if lowest is not None:
+        feed = feed.filter(F.col("changed_at") > ts(lowest))
+    feed = with_payload_fields(feed.join(span, L.REQUEST_SOURCE, "left_semi").dropDuplicates(["sys_change_version"]))
+    windows = open_windows.select(
         "task_key", *[F.col(c).alias(f"__w_{c}") for c in L.REQUEST_SOURCE], F.col("cdc_min_date").alias("__lo"), F.col("cdc_max_date").alias("__hi")
-    ))
+    )
     cond = [F.col(c) == F.col(f"__w_{c}") for c in L.REQUEST_SOURCE] + [F.col("changed_at") > F.col("__lo"), F.col("changed_at") <= F.col("__hi")]
     extracted = feed.join(windows, cond).select("task_key", "record_id", "sys_change_operation", *[f"__f_{k}" for k in PAYLOAD_FIELDS])
     loaded = change_rows_as_time_entries(extracted, now)
@@ -269,7 +275,13 @@ def audited_incremental_load(spark: SparkSession, root: str, now: dt.datetime =
     ).checkpoint()
 
     store.append_starts(start_records(counted, now))
-    loaded.write.mode("append").parquet(destination_path)
+    try:
+        loaded.write.mode("append").parquet(destination_path)
+    except Exception as error:
+        # The runs stay open, so their windows are read again by the next load.
+        broken = counted.select("pipeline_run_id", "task_key", "task_name", "request_id", "requested_at", F.lit(f"append failed: {error}").alias("message"))
+        store.append_messages(failure_messages(broken, store.read_messages(), now, "load", order_by=("requested_at", "request_id")))
+        raise
     store.append_ends(end_records(counted, now))
 
     failures = failed.select("pipeline_run_id", F.lit(None).cast("bigint").alias("task_key"), "task_name", "request_id", "requested_at",

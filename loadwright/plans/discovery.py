@@ -108,13 +108,15 @@ def _landing(spark: SparkSession, root: str, out_dir: str):
     )
     staged.write.mode("overwrite").parquet(f"{out_dir}/pages")
     parsed = spark.read.parquet(f"{out_dir}/pages")
-    D.explode_records(parsed).write.mode("overwrite").partitionBy("table_name").parquet(f"{out_dir}/records")
-    recs = spark.read.parquet(f"{out_dir}/records")
+    found = D.explode_records(parsed)
+    found.write.mode("overwrite").partitionBy("table_name").parquet(f"{out_dir}/records")
+    # With the schema given, a folder named 007 stays text.
+    recs = spark.read.schema(found.schema).parquet(f"{out_dir}/records")
     entities = D.list_entities(parsed)
     catalog = D.column_catalog(entities, D.discover_columns(recs))
     catalog.write.mode("overwrite").parquet(f"{out_dir}/column_catalog")
     catalog = spark.read.parquet(f"{out_dir}/column_catalog")
-    clashing = {r.table_name for r in D.case_clashes(catalog).select("table_name").distinct().collect()}
+    clashing = {r.table_name for r in D.clashing_tables(catalog).collect()}
     columns: dict[str, list[str]] = {}
     for r in catalog.orderBy("table_name", "ordinal").collect():
         columns.setdefault(r.table_name, []).append(r.column_name)

@@ -206,7 +206,7 @@ def request_problems(reqs: DataFrame, registry: DataFrame, destinations=DESTINAT
         ("unresolved_destination", F.col("resolved_table").isNull()),
         ("unregistered_source", F.col("__registered").isNull()),
         ("ambiguous_full_load_ind", ~F.coalesce(F.col("full_load_ind").isin("N", "Y"), F.lit(False))),
-        ("non_numeric_cdc_type", ~F.coalesce(F.col("cdc_type").rlike("^[0-9]+$"), F.lit(False))),
+        ("non_numeric_cdc_type", ~F.coalesce(F.col("cdc_type").rlike(r"^[0-9]+\z"), F.lit(False))),
         ("unknown_source_type", ~F.coalesce(F.col("source_type").isin(*SOURCE_TYPES), F.lit(False))),
     ]
     arr = F.array(*[F.when(cond, F.lit(name)) for name, cond in checks])

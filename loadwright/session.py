@@ -32,12 +32,13 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder, as named by ``spark.checkpoint.dir``.
 
     On a cluster this must be set to a folder every executor can reach (HDFS,
-    object store). When it is unset, as in a bare local session, a fresh local
-    folder is created once per session and used as the checkpoint folder, so
-    checkpoints and job outputs still have a home.
+    object store); unset, it is an error there. A local session without one gets
+    a fresh local folder, created once and used for checkpoints and outputs.
     """
     path = spark.conf.get(CHECKPOINT_CONF, None) or spark.conf.get(FALLBACK_CONF, None)
     if not path:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
         path = tempfile.mkdtemp(prefix="loadwright-")
         spark.conf.set(FALLBACK_CONF, path)
     if spark.sparkContext.getCheckpointDir() is None:

@@ -120,7 +120,7 @@ def stream_failure_counts(spark: SparkSession, messages_dir: str, work_dir: str,
     message updates its hour however late it comes.
     """
     msgs = _source(spark, MESSAGE_LOG_SCHEMA, messages_dir, max_files)
-    hourly = msgs.groupBy("task_name", F.window(F.col("message_date").cast("timestamp"), "1 hour").alias("w")).agg(
+    hourly = msgs.groupBy("task_name", F.window("message_date", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("messages")
     )
     out = f"{work_dir}/failure_counts"
