@@ -27,8 +27,8 @@ ODD_SPACES = "\t\x0b\x0c\r\x1c\x1d\x1e\x1f\x85\xa0\u1680\u2000\u2001\u2002\u2003
 LONGEST_SCAN = 64
 # Words merged at a time: their arrays fit in a core's cache.
 BLOCK = 4096
-# Pieces that a worker remembers, about 150 MB.
-MOST_CACHED = 700_000
+# Pieces that a worker remembers, about 90 MB.
+MOST_CACHED = 400_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -221,7 +221,7 @@ def encoder(tokenizer: str) -> TextEncoder:
     return TextEncoder(tokenizer)
 
 
-def in_turn(texts: list[str], most: int = 4_000_000) -> Iterator[list[str]]:
+def in_turn(texts: list[str], most: int = 1_000_000) -> Iterator[list[str]]:
     """``texts`` in runs of at most ``most`` characters, or of one longer text."""
     run, size = [], 0
     for text in texts:

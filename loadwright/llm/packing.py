@@ -19,12 +19,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
-from loadwright.llm.byte_pair import MOST_CACHED, RankArray, in_turn
+from loadwright.llm.byte_pair import RankArray, in_turn
 from loadwright.session import fresh_run_dir
 
 SEQUENCE = 4096
 END = 2
 GROUP_TOKENS = 4_000_000
+MOST_CACHED = 700_000
 
 
 class Bins:
