@@ -27,8 +27,8 @@ ODD_SPACES = "\t\x0b\x0c\r\x1c\x1d\x1e\x1f\x85\xa0\u1680\u2000\u2001\u2002\u2003
 LONGEST_SCAN = 64
 # Words merged at a time: their arrays fit in a core's cache.
 BLOCK = 4096
-# Pieces that a worker remembers, about 90 MB.
-MOST_CACHED = 400_000
+# Pieces that a worker remembers, about 40 MB.
+MOST_CACHED = 180_000
 
 
 def byte_letters() -> dict[str, int]:
