@@ -4,14 +4,16 @@ A text is its k-mers of words, each labelled with how often it has occurred befo
 of a sketch takes the ``RANKS`` labelled k-mers with the least hashes and keeps them in the order
 of the text, so texts meet in a band when they share k-mers in the same order, not just a bag of
 them. Texts that meet are compared with the most typical text of the band and linked when an
-alignment of their k-mers, held to a band of diagonals, is similar enough. Classes are the
-connected components of the links.
+alignment of their k-mers, held to a band of diagonals, is similar enough. Where texts of a band
+are still in different classes, they are split by further bands into groups that fit one task, and
+all texts of such a group are compared there. Classes are the connected components of the links.
 
 Equal texts are one node throughout, so copies are never compared with each other.
 """
 
 from __future__ import annotations
 
+import functools
 from bisect import bisect_left
 from collections.abc import Iterator
 
@@ -29,6 +31,9 @@ SIMILARITY = 0.8
 BANDS = 10
 RANKS = 2
 SPREAD = 64
+# A group whose texts are all compared has at most so many, where a long text counts once for every LONG bytes.
+MOST_COMPARED = 1024
+LONG = 4096
 
 BREAKS = np.zeros(256, bool)
 BREAKS[[9, 10, 11, 12, 13, 32]] = True
@@ -57,16 +62,18 @@ def labelled_kmers(text: str, k: int = WORDS) -> tuple[np.ndarray, np.ndarray]:
 
 def sketch(text: str) -> list[int]:
     """One value per band: the ``RANKS`` labelled k-mers with the least hashes, in text order."""
-    plain, labelled = labelled_kmers(text)
-    out = []
-    for band in range(BANDS if len(labelled) else 0):
-        h = mix(labelled ^ WORD(0xA0761D6478BD642F * (band + 1) % (1 << 64)))
-        least = np.sort(np.argpartition(h, RANKS)[:RANKS]) if len(h) > RANKS else np.arange(len(h))
-        value = np.full(1, band, WORD)
-        for at in least:
-            value = mix(value * WORD(31) + labelled[at : at + 1])
-        out.append(int(value.astype(np.int64)[0]))
-    return out
+    labelled = labelled_kmers(text)[1]
+    n = len(labelled)
+    if not n:
+        return []
+    seeds = np.array([0xA0761D6478BD642F * (band + 1) % (1 << 64) for band in range(BANDS)], WORD)
+    value, at_once = np.arange(BANDS).astype(WORD), max(1, (1 << 20) // n)
+    for low in range(0, BANDS, at_once):
+        h = mix(labelled ^ seeds[low : low + at_once, None])
+        least = np.sort(np.argpartition(h, RANKS)[:, :RANKS]) if n > RANKS else np.tile(np.arange(n), (len(h), 1))
+        for rank in least.T:
+            value[low : low + at_once] = mix(value[low : low + at_once] * WORD(31) + labelled[rank])
+    return value.astype(np.int64).tolist()
 
 
 def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float:
@@ -113,18 +120,69 @@ def first_pairs(texts: DataFrame) -> DataFrame:
     return met.select(F.col("key").alias("a"), "band").join(hubs, "band").where("a != hub").select("a", "hub").distinct()
 
 
-def closer_pairs(texts: DataFrame, roots: DataFrame) -> DataFrame:
-    """Pairs for texts that the first hubs left in another class than close relatives of theirs: ``(a, hub)``.
+def links_within(kmers: list[np.ndarray], roots: np.ndarray, similarity: float) -> Iterator[tuple[int, int]]:
+    """Links that join all classes of a group in which some texts are similar enough, as positions in ``kmers``.
 
-    Texts that share two neighbouring bands are closer still, as copies of one edited copy are where the original
-    is too far from both. Where such texts are in different classes, they are compared with two of their number.
+    Shared k-mers of all pairs are counted first; only texts of different classes that share enough are aligned.
     """
-    closer = F.transform("bands", lambda v, i: F.xxhash64(v, F.get("bands", F.pmod(i + 1, F.size("bands")))))
-    met = texts.select("key", F.explode(closer).alias("band")).join(roots, "key")
-    pick = F.struct(F.xxhash64("band", "key").alias("h"), "key", "root")
-    hubs = met.groupBy("band").agg(F.min(pick).alias("one"), F.max(pick).alias("other"), F.min("root").alias("r1"), F.max("root").alias("r2"))
-    hubs = hubs.where("r1 != r2").select("band", F.explode(F.array("one", "other")).alias("hub"))
-    return met.join(hubs, "band").where("root != hub.root").select(F.col("key").alias("a"), F.col("hub.key").alias("hub")).distinct()
+    n, sizes = len(kmers), np.array([len(k) for k in kmers], np.float32)
+    values, column = np.unique(np.concatenate(kmers), return_inverse=True)
+    order = np.argsort(column, kind="stable")
+    column, row = column[order], np.repeat(np.arange(n), sizes.astype(int))[order]
+    shared = np.zeros((n, n), np.float32)
+    for low in range(0, len(values), LONG):
+        part = slice(*np.searchsorted(column, [low, low + LONG]))
+        has = np.zeros((n, LONG), np.float32)
+        has[row[part], column[part] - low] = 1
+        shared += has @ has.T
+    enough = shared >= (similarity * (sizes[:, None] + sizes - shared)) - 1e-3
+    _, roots = np.unique(roots, return_inverse=True)
+    for a, b in np.argwhere(np.triu(enough & (roots[:, None] != roots), 1)).tolist():
+        if roots[a] != roots[b] and aligned_similarity(kmers[a], kmers[b], similarity) >= similarity:
+            roots[roots == roots[b]] = roots[a]
+            yield a, b
+
+
+def close_groups(texts: DataFrame, roots: DataFrame, base: str) -> DataFrame:
+    """Groups of texts that share bands but not their class, each small enough for one task: ``(group, key, root)``.
+
+    A group that is too large is split by the next band of its texts. Texts alike in all bands are dealt by hash.
+    """
+    spark, done = texts.sparkSession, []
+    split = texts.join(roots, "key").select("key", "root", "weight", "bands", F.posexplode("bands").alias("turn", "group"))
+    for depth in range(1, BANDS + 1):
+        met = split.groupBy("group").agg(F.sum("weight").alias("size"), F.count("*").alias("n"), F.min("root").alias("r1"), F.max("root").alias("r2"))
+        # Two texts alone in a band have been compared as a text and its hub.
+        met = met.where("r1 != r2").where(F.col("n") > (2 if depth == 1 else 1)).select("group", "size")
+        split.join(met, "group").write.parquet(f"{base}/split-{depth}")
+        rows = spark.read.parquet(f"{base}/split-{depth}")
+        done.append(rows.where(F.col("size") <= MOST_COMPARED).select("group", "key", "root"))
+        large = rows.where(F.col("size") > MOST_COMPARED)
+        if large.isEmpty():
+            break
+        following = F.get("bands", F.pmod(F.col("turn") + depth, F.lit(BANDS)))
+        split = large.drop("size").withColumn("group", F.xxhash64("group", following))
+    else:
+        deal = F.pmod(F.xxhash64("key", "turn"), F.ceil(F.col("size") / MOST_COMPARED))
+        done.append(large.select(F.xxhash64("group", deal).alias("group"), "key", "root"))
+    return functools.reduce(DataFrame.union, done)
+
+
+def texts_of(df: DataFrame, keys: DataFrame, text: str) -> DataFrame:
+    """``(key, t)``: the texts of ``df`` whose key is among ``keys``, each once."""
+    body = df.select(text_key(F.col(text)).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("t"))
+    return body.join(keys.select("key").distinct(), "key", "left_semi").dropDuplicates(["key"])
+
+
+def links_in_groups(df: DataFrame, groups: DataFrame, text: str, similarity: float) -> DataFrame:
+    """Links ``(a, b)`` between the classes of each of the ``groups``, from comparing all of its texts."""
+
+    def link(group: pd.DataFrame) -> pd.DataFrame:
+        found = list(links_within([labelled_kmers(t)[1] for t in group["t"]], group["root"].to_numpy(), similarity))
+        keys = group["key"].to_numpy()
+        return pd.DataFrame({"a": [keys[a] for a, _ in found], "b": [keys[b] for _, b in found]})
+
+    return groups.join(texts_of(df, groups, text), "key").groupBy("group").applyInPandas(link, "a binary, b binary")
 
 
 def similar_pairs(df: DataFrame, pairs: DataFrame, text: str, similarity: float) -> DataFrame:
@@ -135,8 +193,6 @@ def similar_pairs(df: DataFrame, pairs: DataFrame, text: str, similarity: float)
     dealt = pairs.withColumn("deal", F.pmod(F.xxhash64("a"), F.lit(SPREAD)).cast("int"))
     hubs = dealt.select("hub", "deal").distinct().select(F.col("hub").alias("key"), "hub", "deal", F.lit(True).alias("is_hub"))
     wanted = dealt.select(F.col("a").alias("key"), "hub", "deal", F.lit(False).alias("is_hub")).union(hubs)
-    body = df.select(text_key(F.col(text)).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("t"))
-    texts = body.join(wanted.select("key").distinct(), "key", "left_semi").dropDuplicates(["key"])
 
     def link(group: pd.DataFrame) -> pd.DataFrame:
         hub = labelled_kmers(group.loc[group["is_hub"], "t"].iloc[0])[1]
@@ -144,7 +200,7 @@ def similar_pairs(df: DataFrame, pairs: DataFrame, text: str, similarity: float)
         near = [aligned_similarity(labelled_kmers(t)[1], hub, similarity) >= similarity for t in members["t"]]
         return members.loc[near, ["key", "hub"]].set_axis(["a", "b"], axis=1)
 
-    return wanted.join(texts, "key").groupBy("hub", "deal").applyInPandas(link, "a binary, b binary")
+    return wanted.join(texts_of(df, wanted, text), "key").groupBy("hub", "deal").applyInPandas(link, "a binary, b binary")
 
 
 def near_duplicate_classes(df: DataFrame, text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
@@ -161,8 +217,9 @@ def near_duplicate_classes(df: DataFrame, text: str = "text", similarity: float
             yield pd.Series([sketch(t) for t in batch], dtype=object)
 
     body = F.coalesce(F.col(text), F.lit(""))
-    known = df.select(text_key(F.col(text)).alias("key"), sketches(body).alias("bands"))
-    known.groupBy("key").agg(F.first("bands").alias("bands")).write.parquet(f"{base}/sketches")
+    weight = F.ceil((F.octet_length(body) + 1) / LONG)
+    known = df.select(text_key(F.col(text)).alias("key"), weight.alias("weight"), sketches(body).alias("bands"))
+    known.groupBy("key").agg(F.first("weight").alias("weight"), F.first("bands").alias("bands")).write.parquet(f"{base}/sketches")
     texts = spark.read.parquet(f"{base}/sketches")
 
     def stored(rows: DataFrame, name: str) -> DataFrame:
@@ -174,8 +231,9 @@ def near_duplicate_classes(df: DataFrame, text: str = "text", similarity: float
         return texts.select("key").join(roots, "key", "left").select("key", F.coalesce("root", "key").alias("root"))
 
     links = stored(similar_pairs(df, stored(first_pairs(texts), "pairs"), text, similarity), "links")
-    more = stored(closer_pairs(texts, with_roots(links)), "closer-pairs")
-    return with_roots(links.union(stored(similar_pairs(df, more, text, similarity), "closer-links")))
+    roots = stored(with_roots(links), "roots")
+    more = stored(links_in_groups(df, close_groups(texts, roots, base), text, similarity), "closer-links")
+    return with_roots(roots.toDF("a", "b").union(more))
 
 
 def keep_one_of_each(df: DataFrame, text: str = "text", order: str = "doc_id") -> DataFrame:

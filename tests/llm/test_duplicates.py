@@ -98,6 +98,29 @@ def test_near_copies_share_a_class(spark, tmp_path):
     assert all(got[i] == i for i in range(40, len(texts)))
 
 
+@pytest.mark.parametrize("most", [1024, 12])
+def test_texts_near_the_threshold_share_the_classes_of_a_comparison_of_all_pairs(spark, monkeypatch, most):
+    """Copies of edited copies, many of them too far from any one text; small groups are reached by splitting."""
+    monkeypatch.setattr(near_duplicates, "MOST_COMPARED", most)
+    rng = random.Random(9)
+    texts = [prose(rng, 250)]
+    while len(texts) < 90:
+        texts.append(edited(rng, rng.choice(texts), rng.randrange(3, 9)))
+    kmers = [near_duplicates.labelled_kmers(t)[1] for t in texts]
+    want = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if want[a] != want[b] and near_duplicates.aligned_similarity(kmers[a], kmers[b]) >= 0.8:
+                want = [want[b] if w == want[a] else w for w in want]
+    classes = near_duplicates.near_duplicate_classes(documents(spark, texts))
+    root = {bytes(r.key): bytes(r.root) for r in classes.collect()}
+    got = [root[hashlib.md5(t.encode()).digest()] for t in texts]
+    wrong = [(a, b) for a in range(len(texts)) for b in range(a) if (got[a] == got[b]) != (want[a] == want[b])]
+    assert len(set(want)) > 1
+    assert all(want[a] == want[b] for a, b in wrong)
+    assert len(wrong) <= (0 if most == 1024 else 200)
+
+
 def test_order_counts_in_similarity():
     words = [f"w{i}" for i in range(300)]
     a, b = (near_duplicates.labelled_kmers(" ".join(w))[1] for w in (words, words[150:] + words[:150]))
