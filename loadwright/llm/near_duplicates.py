@@ -22,6 +22,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadwright.llm.columns import words_of
 from loadwright.llm.components import connected_components
 from loadwright.llm.rolling import WORD, Substrings, mix
 from loadwright.session import fresh_run_dir
@@ -107,17 +108,19 @@ def text_key(text: Column) -> Column:
     return F.unhex(F.md5(F.coalesce(text, F.lit(""))))
 
 
-def first_pairs(texts: DataFrame) -> DataFrame:
+def first_pairs(texts: DataFrame, similarity: float) -> DataFrame:
     """Texts that meet in a band, each paired with the band's most typical text: ``(a, hub)``.
 
     A text is typical when it meets many others over all its bands, as the original of many copies does.
-    Pairs grow with the number of texts, never with the square of a group.
+    Pairs grow with the number of texts, never with the square of a group. Those whose numbers of k-mers differ
+    too much to be similar are left out.
     """
-    bands = texts.select("key", F.explode("bands").alias("band"))
+    bands = texts.select("key", "kmers", F.explode("bands").alias("band"))
     met = bands.join(bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"), "band")
     typical = met.groupBy("key").agg(F.sum(F.log2("n")).alias("weight"))
-    hubs = met.join(typical, "key").groupBy("band").agg(F.max(F.struct("weight", "key"))["key"].alias("hub"))
-    return met.select(F.col("key").alias("a"), "band").join(hubs, "band").where("a != hub").select("a", "hub").distinct()
+    hubs = met.join(typical, "key").groupBy("band").agg(F.max(F.struct("weight", "key", "kmers")).alias("hub"))
+    alike = F.least("kmers", "hub.kmers") >= similarity * F.greatest("kmers", "hub.kmers") - 1e-6
+    return met.join(hubs, "band").where((F.col("key") != F.col("hub.key")) & alike).select(F.col("key").alias("a"), F.col("hub.key").alias("hub")).distinct()
 
 
 def links_within(kmers: list[np.ndarray], roots: np.ndarray, similarity: float) -> Iterator[tuple[int, int]]:
@@ -194,13 +197,19 @@ def similar_pairs(df: DataFrame, pairs: DataFrame, text: str, similarity: float)
     hubs = dealt.select("hub", "deal").distinct().select(F.col("hub").alias("key"), "hub", "deal", F.lit(True).alias("is_hub"))
     wanted = dealt.select(F.col("a").alias("key"), "hub", "deal", F.lit(False).alias("is_hub")).union(hubs)
 
-    def link(group: pd.DataFrame) -> pd.DataFrame:
-        hub = labelled_kmers(group.loc[group["is_hub"], "t"].iloc[0])[1]
-        members = group[~group["is_hub"]]
-        near = [aligned_similarity(labelled_kmers(t)[1], hub, similarity) >= similarity for t in members["t"]]
-        return members.loc[near, ["key", "hub"]].set_axis(["a", "b"], axis=1)
+    def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        hub = np.zeros(0, WORD)
+        for rows in batches:
+            near = []
+            for is_hub, t in zip(rows["is_hub"], rows["t"], strict=True):
+                kmers = labelled_kmers(t)[1]
+                hub = kmers if is_hub else hub
+                near.append(not is_hub and aligned_similarity(kmers, hub, similarity) >= similarity)
+            yield rows.loc[near, ["key", "hub"]].set_axis(["a", "b"], axis=1)
 
-    return wanted.join(texts_of(df, wanted, text), "key").groupBy("hub", "deal").applyInPandas(link, "a binary, b binary")
+    # Sorted so that a hub comes right before the texts that are compared with it.
+    met = wanted.join(texts_of(df, wanted, text), "key").repartition("hub", "deal")
+    return met.sortWithinPartitions("hub", "deal", F.desc("is_hub")).mapInPandas(link, "a binary, b binary")
 
 
 def near_duplicate_classes(df: DataFrame, text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
@@ -218,8 +227,9 @@ def near_duplicate_classes(df: DataFrame, text: str = "text", similarity: float
 
     body = F.coalesce(F.col(text), F.lit(""))
     weight = F.ceil((F.octet_length(body) + 1) / LONG)
-    known = df.select(text_key(F.col(text)).alias("key"), weight.alias("weight"), sketches(body).alias("bands"))
-    known.groupBy("key").agg(F.first("weight").alias("weight"), F.first("bands").alias("bands")).write.parquet(f"{base}/sketches")
+    n_kmers = F.greatest(F.lit(1), F.size(words_of(body)) - (WORDS - 1))
+    known = df.select(text_key(F.col(text)).alias("key"), weight.alias("weight"), n_kmers.alias("kmers"), sketches(body).alias("bands"))
+    known.groupBy("key").agg(F.first("weight").alias("weight"), F.first("kmers").alias("kmers"), F.first("bands").alias("bands")).write.parquet(f"{base}/sketches")
     texts = spark.read.parquet(f"{base}/sketches")
 
     def stored(rows: DataFrame, name: str) -> DataFrame:
@@ -230,7 +240,7 @@ def near_duplicate_classes(df: DataFrame, text: str = "text", similarity: float
         roots = connected_components(links).withColumnRenamed("node", "key")
         return texts.select("key").join(roots, "key", "left").select("key", F.coalesce("root", "key").alias("root"))
 
-    links = stored(similar_pairs(df, stored(first_pairs(texts), "pairs"), text, similarity), "links")
+    links = stored(similar_pairs(df, stored(first_pairs(texts, similarity), "pairs"), text, similarity), "links")
     roots = stored(with_roots(links), "roots")
     more = stored(links_in_groups(df, close_groups(texts, roots, base), text, similarity), "closer-links")
     return with_roots(roots.toDF("a", "b").union(more))
