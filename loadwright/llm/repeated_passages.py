@@ -223,10 +223,12 @@ def without_repeats(df: DataFrame, text: str = "text", size: int = SIZE, most: i
 
     Strings are judged on the texts as given, across and within them; null counts as empty.
     """
-    windows = repeated_places(df, text, size, most).groupBy("id").agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("w"))
-    starts = F.filter("w", lambda x, i: F.coalesce(x["first"] > F.get("w", i - 1)["last"] + size, F.lit(True)))
-    ends = F.filter("w", lambda x, i: F.coalesce(F.get("w", i + 1)["first"] > x["last"] + size, F.lit(True)))
-    runs = windows.select("id", F.transform(starts, lambda x: x["first"]).alias("starts"), F.transform(ends, lambda x: x["last"] + size).alias("ends"))
+    # Runs may lie inside others. With starts and ends sorted apart, a gap follows the k-th end exactly where the next start lies beyond it.
+    firsts, lasts = (F.sort_array(F.collect_list(c)).alias(c) for c in ("first", "last"))
+    windows = repeated_places(df, text, size, most).groupBy("id").agg(firsts, lasts)
+    starts = F.filter("first", lambda x, i: F.coalesce(x > F.get("last", i - 1) + size, F.lit(True)))
+    ends = F.filter("last", lambda x, i: F.coalesce(F.get("first", i + 1) > x + size, F.lit(True)))
+    runs = windows.select("id", starts.alias("starts"), F.transform(ends, lambda x: x + size).alias("ends"))
     rows = df.select(F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("row"), text_id(F.col(text)).alias("id"))
     joined = rows.join(runs, "id", "left")
     body = F.coalesce(F.col(f"row.{text}"), F.lit("")).cast("binary")

@@ -19,6 +19,10 @@ def passages():
     texts += [f"{prose(rng, rng.randrange(50))} {shared} {prose(rng, rng.randrange(50))}" for _ in range(12)]
     texts += [f"{prose(rng, 20)} {line} {prose(rng, 20)}" for _ in range(12)]
     texts += [f"{prose(rng, 30)} {shared[40:260]}{prose(rng, 9)}{shared[100:320]}", shared[:199], "x" + shared[:200]]
+    # Exact copies whose middle also stands in another text: one repeated run lies inside another.
+    for _ in range(8):
+        copied = prose(rng, 80)[:300]
+        texts += [copied, copied, f"{prose(rng, 9)} {copied[20:240]} {prose(rng, 9)}"]
     return texts
 
 
