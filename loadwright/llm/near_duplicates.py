@@ -5,15 +5,14 @@ of a sketch takes the ``RANKS`` labelled k-mers with the least hashes and keeps
 of the text, so texts meet in a band when they share k-mers in the same order, not just a bag of
 them. Texts that meet are compared with the most typical text of the band and linked when an
 alignment of their k-mers, held to a band of diagonals, is similar enough. Where texts of a band
-are still in different classes, they are split by further bands into groups that fit one task, and
-all texts of such a group are compared there. Classes are the connected components of the links.
+are still in different classes, all of them are compared, in groups that fit one task. Classes are the
+connected components of the links.
 
 Equal texts are one node throughout, so copies are never compared with each other.
 """
 
 from __future__ import annotations
 
-import functools
 from bisect import bisect_left
 from collections.abc import Iterator
 
@@ -129,9 +128,12 @@ def links_within(kmers: list[np.ndarray], roots: np.ndarray, similarity: float)
     Shared k-mers of all pairs are counted first; only texts of different classes that share enough are aligned.
     """
     n, sizes = len(kmers), np.array([len(k) for k in kmers], np.float32)
-    values, column = np.unique(np.concatenate(kmers), return_inverse=True)
-    order = np.argsort(column, kind="stable")
-    column, row = column[order], np.repeat(np.arange(n), sizes.astype(int))[order]
+    values, column, times = np.unique(np.concatenate(kmers), return_inverse=True, return_counts=True)
+    # K-mers of one text only are shared by no pair.
+    common = times > 1
+    row, column = np.repeat(np.arange(n), sizes.astype(int))[common[column]], (np.cumsum(common) - 1)[column[common[column]]]
+    values, order = values[common], np.argsort(column, kind="stable")
+    column, row = column[order], row[order]
     shared = np.zeros((n, n), np.float32)
     for low in range(0, len(values), LONG):
         part = slice(*np.searchsorted(column, [low, low + LONG]))
@@ -147,28 +149,33 @@ def links_within(kmers: list[np.ndarray], roots: np.ndarray, similarity: float)
 
 
 def close_groups(texts: DataFrame, roots: DataFrame, base: str) -> DataFrame:
-    """Groups of texts that share bands but not their class, each small enough for one task: ``(group, key, root)``.
+    """Groups of texts that share a band but not their class, each small enough for one task: ``(group, key, root)``.
 
-    A group that is too large is split by the next band of its texts. Texts alike in all bands are dealt by hash.
+    The texts of a larger group are dealt into parts, and every two parts make a group, so all of them still meet.
+    A class that fills parts of its own is not compared with itself.
     """
-    spark, done = texts.sparkSession, []
-    split = texts.join(roots, "key").select("key", "root", "weight", "bands", F.posexplode("bands").alias("turn", "group"))
-    for depth in range(1, BANDS + 1):
-        met = split.groupBy("group").agg(F.sum("weight").alias("size"), F.count("*").alias("n"), F.min("root").alias("r1"), F.max("root").alias("r2"))
-        # Two texts alone in a band have been compared as a text and its hub.
-        met = met.where("r1 != r2").where(F.col("n") > (2 if depth == 1 else 1)).select("group", "size")
-        split.join(met, "group").write.parquet(f"{base}/split-{depth}")
-        rows = spark.read.parquet(f"{base}/split-{depth}")
-        done.append(rows.where(F.col("size") <= MOST_COMPARED).select("group", "key", "root"))
-        large = rows.where(F.col("size") > MOST_COMPARED)
-        if large.isEmpty():
-            break
-        following = F.get("bands", F.pmod(F.col("turn") + depth, F.lit(BANDS)))
-        split = large.drop("size").withColumn("group", F.xxhash64("group", following))
-    else:
-        deal = F.pmod(F.xxhash64("key", "turn"), F.ceil(F.col("size") / MOST_COMPARED))
-        done.append(large.select(F.xxhash64("group", deal).alias("group"), "key", "root"))
-    return functools.reduce(DataFrame.union, done)
+    half = MOST_COMPARED // 2
+    split = texts.join(roots, "key").select("key", "root", "weight", F.explode("bands").alias("band"))
+    met = split.groupBy("band").agg(F.sum("weight").alias("size"), F.count("*").alias("n"), F.min("root").alias("r1"), F.max("root").alias("r2"))
+    # Two texts alone in a band have been compared as a text and its hub.
+    split.join(met.where("r1 != r2 and n > 2").select("band", "size"), "band").write.parquet(f"{base}/bands")
+    rows = texts.sparkSession.read.parquet(f"{base}/bands")
+    small = rows.where(F.col("size") <= MOST_COMPARED).select(F.col("band").alias("group"), "key", "root")
+
+    large = rows.where(F.col("size") > MOST_COMPARED)
+    classes = large.groupBy("band", "root").agg(F.sum("weight").alias("filled"))
+    # The class that has parts of its own; the others share theirs.
+    classes = classes.withColumn("own", F.when(F.col("filled") > half, F.col("root")).otherwise(F.lit(b"")))
+    shares = classes.groupBy("band", "own").agg(F.ceil(F.sum("filled") / half).alias("parts"))
+    places = classes.join(shares, ["band", "own"]).select("band", "root", "own", "parts")
+    part = F.struct("own", F.pmod(F.xxhash64("key"), F.col("parts")).alias("deal"))
+    dealt = large.join(places, ["band", "root"]).select("band", "key", "root", part.alias("part"))
+    parts = shares.select("band", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("deal"), "own")
+    parts = parts.select("band", F.struct("own", "deal").alias("part"))
+    a, b = parts.withColumnRenamed("part", "a"), parts.withColumnRenamed("part", "b")
+    pairs = a.join(b, "band").where((F.col("a") <= F.col("b")) & ((F.col("a.own") != F.col("b.own")) | (F.col("a.own") == F.lit(b""))))
+    sides = pairs.select("band", F.xxhash64("band", "a", "b").alias("group"), F.explode(F.array_distinct(F.array("a", "b"))).alias("part"))
+    return small.union(dealt.join(sides, ["band", "part"]).select("group", "key", "root"))
 
 
 def texts_of(df: DataFrame, keys: DataFrame, text: str) -> DataFrame:

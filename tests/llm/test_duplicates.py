@@ -104,7 +104,7 @@ def test_near_copies_share_a_class(spark, tmp_path):
 
 @pytest.mark.parametrize("most", [1024, 12])
 def test_texts_near_the_threshold_share_the_classes_of_a_comparison_of_all_pairs(spark, monkeypatch, most):
-    """Copies of edited copies, many of them too far from any one text; small groups are reached by splitting."""
+    """Copies of edited copies, many of them too far from any one text; larger groups are compared part by part."""
     monkeypatch.setattr(near_duplicates, "MOST_COMPARED", most)
     rng = random.Random(9)
     texts = [prose(rng, 250)]
@@ -121,8 +121,21 @@ def test_texts_near_the_threshold_share_the_classes_of_a_comparison_of_all_pairs
     got = [root[hashlib.md5(t.encode()).digest()] for t in texts]
     wrong = [(a, b) for a in range(len(texts)) for b in range(a) if (got[a] == got[b]) != (want[a] == want[b])]
     assert len(set(want)) > 1
-    assert all(want[a] == want[b] for a, b in wrong)
-    assert len(wrong) <= (0 if most == 1024 else 200)
+    assert not wrong
+
+
+def test_all_texts_of_a_large_band_meet(spark, tmp_path, monkeypatch):
+    """Texts of one band but different classes share a group, whether or not their other bands agree."""
+    monkeypatch.setattr(near_duplicates, "MOST_COMPARED", 12)
+    rng = random.Random(3)
+    rows = [(bytes([i]), bytes([i if i % 3 else 0]), 20 if i == 7 else 1, [0, *(10 * b + rng.randrange(2) for b in range(1, 10))]) for i in range(60)]
+    texts = spark.createDataFrame(rows, "key binary, root binary, weight long, bands array<long>")
+    groups = defaultdict(set)
+    for r in near_duplicates.close_groups(texts.drop("root"), texts.select("key", "root"), str(tmp_path)).collect():
+        groups[r.group].add((r.key[0], r.root[0]))
+    met = {(a, b) for g in groups.values() for a, ra in g for b, rb in g if a < b and ra != rb}
+    assert met == {(a, b) for a in range(60) for b in range(a + 1, 60) if rows[a][1] != rows[b][1]}
+    assert max(map(len, groups.values())) < 40
 
 
 def test_order_counts_in_similarity():
