@@ -300,15 +300,16 @@ BACKFILL_STEP = dt.timedelta(days=1)
 
 
 def backfill_in_windows(spark: SparkSession, root: str, now: dt.datetime = NOW, source=BACKFILL_SOURCE, step: dt.timedelta = BACKFILL_STEP,
-                        store: LedgerStore | None = None) -> DataFrame:
+                        store: LedgerStore | None = None, destination_path: str | None = None) -> DataFrame:
     """Catch one source up from its mark to ``now`` in windows of ``step``, one audited run per window.
 
     Window k is ``(lower + (k-1)*step, min(lower + k*step, now)]``. Changes are
-    placed in their window arithmetically (no range join) and counted once per
-    version. Every window is started and ended in the ledger; a rerun starts
-    from the last ended window's mark.
+    placed in their window arithmetically (no range join) and loaded once per
+    version, stamped with their window's run. The runs end only after their rows
+    are written; a rerun starts from the last ended window's mark.
     """
     store = store or open_store(spark, root)
+    destination_path = destination_path or f"{store.path}/time_entries_loaded"
     ledger = store.read_ledger()
     cond = F.lit(True)
     for c, v in zip(L.SOURCE, source):
@@ -328,25 +329,30 @@ def backfill_in_windows(spark: SparkSession, root: str, now: dt.datetime = NOW,
         feed = feed.filter(F.col(c) == F.lit(v))
     feed = feed.filter((F.col("changed_at") > ts(lower)) & (F.col("changed_at") <= ts(now)))
     since = F.timestamp_diff("MICROSECOND", ts(lower), F.col("changed_at"))
-    placed = feed.select(F.ceil(since / F.lit(step_us)).cast("int").alias("iteration"), "sys_change_version")
-    counts = placed.groupBy("iteration").agg(F.countDistinct("sys_change_version").alias("changes"))
+    placed = feed.withColumn("iteration", F.ceil(since / F.lit(step_us)).cast("int")).dropDuplicates(["iteration", "sys_change_version"])
+    counts = placed.groupBy("iteration").agg(F.count(F.lit(1)).alias("changes"))
     result = windows.join(counts, "iteration", "left").select(
         "iteration", "cdc_min_date", "cdc_max_date", F.coalesce(F.col("changes"), F.lit(0)).cast("bigint").alias("changes")
     ).checkpoint()
 
+    present = destination_table(spark, root, "time_entries").count()
+    if exists(spark, destination_path):
+        present += spark.read.parquet(destination_path).count()
     base = max_key(ledger, "task_key")
-    runs = result.select(
+    loaded = change_rows_as_time_entries(with_payload_fields(placed.withColumn("task_key", (F.lit(base) + F.col("iteration")).cast("bigint"))), now)
+    runs = running_sum(result, "changes", ["iteration"], "__cum").select(
         (F.lit(base) + F.col("iteration")).cast("bigint").alias("task_key"),
         F.lit("backfill " + ".".join(source)).alias("task_name"),
         ts(now).alias("execution_start_date"),
         "cdc_min_date", "cdc_max_date",
         *[F.lit(v).alias(c) for c, v in zip(L.SOURCE, source)],
-        F.lit(0).cast("bigint").alias("target_initial_row_count"),
+        (F.lit(present) + F.col("__cum") - F.col("changes")).cast("bigint").alias("target_initial_row_count"),
         F.lit(str(uuid.uuid4())).alias("pipeline_run_id"),
         F.col("changes").alias("extract_row_count"),
-        F.col("changes").alias("target_final_row_count"),
-    )
+        (F.lit(present) + F.col("__cum")).cast("bigint").alias("target_final_row_count"),
+    ).checkpoint()
     store.append_starts(runs.drop("extract_row_count", "target_final_row_count"))
+    loaded.write.mode("append").parquet(destination_path)
     store.append_ends(end_records(runs.withColumn("task_name", F.lit(None).cast("string")), now))
     return result
 

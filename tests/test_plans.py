@@ -96,6 +96,16 @@ def test_compat_counts_from_range_start(spark):
     assert true_row.holiday_usa == "Thanksgiving Day" and row.holiday_usa is None
 
 
+def test_backfill_loads_the_changes_of_each_window(spark, sf001, tmp_path):
+    store, path = audit.open_store(spark, sf001), str(tmp_path / "loaded")
+    windows = audit.backfill_in_windows(spark, sf001, now=dt.datetime(2021, 1, 1), step=dt.timedelta(days=3650), store=store, destination_path=path).collect()
+    landed = {r.etl_task_key: r["count"] for r in spark.read.parquet(path).groupBy("etl_task_key").count().collect()}
+    runs = {r.task_key: r for r in store.read_ledger().filter("task_name like 'backfill %'").collect()}
+    assert sum(w.changes for w in windows) > 0
+    assert sorted(landed.values()) == sorted(w.changes for w in windows if w.changes)
+    assert all(runs[k].extract_row_count == n == runs[k].target_final_row_count - runs[k].target_initial_row_count for k, n in landed.items())
+
+
 def test_consecutive_windows_read_each_change_once(spark, sf001):
     store = audit.open_store(spark, sf001)
     first = audit.backfill_in_windows(spark, sf001, now=dt.datetime(2021, 1, 1), store=store).collect()
