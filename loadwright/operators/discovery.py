@@ -69,7 +69,8 @@ def parse_pages(pages: DataFrame, prefix: str = EXPORT_PREFIX, keep_variants: bo
     body, member = F.col("body"), F.lower(F.col("table_name"))
     single = F.coalesce(F.size(F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>", NO_LIMITS)) == 1, F.lit(False))
     large = F.length(body) > LONGEST_VARIANT
-    fields = F.from_json(F.try_element_at(F.from_json(body, "map<string,string>", NO_LIMITS), member), "map<string,map<string,string>>", NO_LIMITS)
+    plain_member = F.try_element_at(F.from_json(body, "map<string,string>", NO_LIMITS), member)
+    fields = F.from_json(plain_member, "map<string,map<string,string>>", NO_LIMITS)
     p = p.withColumn("__plain", F.when(large | body.rlike("[0-9]{39}"), fields))
     unparsed = F.when(F.expr("json_object_keys(body)").isNull(), F.lit("bad_json")).otherwise(F.lit("duplicate_key"))
     reason = (
@@ -84,9 +85,10 @@ def parse_pages(pages: DataFrame, prefix: str = EXPORT_PREFIX, keep_variants: bo
     p = p.withColumn("reason", reason)
     p = p.withColumn("records", F.when(F.col("reason").isNull(), F.coalesce("__plain", "__records")))
     if keep_variants:
-        p = p.withColumn(
-            "record_values", F.when(F.col("reason").isNull(), F.expr("try_cast(__member as map<string, map<string, variant>>)"))
-        )
+        # A page that is too large for one variant has a variant for each field.
+        apart = F.when(large & F.col("__v").isNull(), F.from_json(plain_member, "map<string,map<string,variant>>", NO_LIMITS))
+        whole = F.expr("try_cast(__member as map<string, map<string, variant>>)")
+        p = p.withColumn("record_values", F.when(F.col("reason").isNull(), F.coalesce(whole, apart)))
     return p.drop("__v", "__doc", "__member", "__records", "__is_object", "__plain")
 
 

@@ -39,3 +39,10 @@ def test_parent_keys_may_be_padded(spark):
     runs = [(1, None), (2, "\t1 "), (3, "0" * 30 + "2"), (4, "1x"), (5, "9" * 40)]
     links = parent_links(spark.createDataFrame(runs, "task_key long, parent_task_key string"))
     assert {r.task_key: r.parent for r in links.collect()} == {1: None, 2: 1, 3: 2, 4: None, 5: None}
+
+
+def test_objects_and_arrays_of_a_page_too_large_for_one_variant(spark):
+    """The text of one field is longer than the variant parser takes."""
+    body = '{"users": {"1": {"long": "' + "x" * 21_000_000 + '", "o": {"a": 1}, "l": [1], "t": "[1]"}, "2": {"l": [2]}}}'
+    found = D.nested_value_fields(D.parse_pages(pages(spark, [body]), keep_variants=True)).collect()
+    assert sorted(tuple(r) for r in found) == [("Users", "l", 0, 2), ("Users", "o", 1, 0)]
