@@ -3,7 +3,8 @@
 A pre-token is a word with the blanks before it; no piece of the vocabulary reaches past one,
 so a text has as many tokens as its pre-tokens together. The lengths of the most frequent
 pre-tokens travel to every worker as one compact table. The rest are encoded where they turn
-up and remembered by the worker, so no pre-token is ever shuffled.
+up and remembered by the worker. Only the choice of the frequent ones shuffles pre-tokens: each
+task's most frequent, a bounded number.
 """
 
 from __future__ import annotations
