@@ -12,10 +12,15 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 FALLBACK_CONF = "loadwright.shared.dir"
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "loadwright") -> SparkSession:
-    """A session configured the way the jobs expect: ANSI SQL, adaptive execution, UTC, no UI."""
+def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "loadwright", driver_memory: str = "4g") -> SparkSession:
+    """A session configured the way the jobs expect: ANSI SQL, adaptive execution, UTC, no UI.
+
+    A local session runs its tasks in the driver, so ``driver_memory`` is all that they have. It counts
+    only for the first session of a process, which starts Spark.
+    """
     return (
         SparkSession.builder.master(master)
+        .config("spark.driver.memory", driver_memory)
         .appName(app_name)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
