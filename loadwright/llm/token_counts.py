@@ -72,8 +72,8 @@ def frequent_pretokens(df: DataFrame, text: str, most: int = 65_536) -> list[str
                 seen.update(t.split(" "))
                 if len(seen) > 8 * most:
                     seen = Counter(dict(heapq.nlargest(4 * most, seen.items(), key=lambda x: x[1])))
-        top = seen.most_common(most)
-        yield pd.DataFrame({"word": [w for w, _ in top], "n": [n for _, n in top]})
+        if top := seen.most_common(most):
+            yield pd.DataFrame(top, columns=["word", "n"])
 
     texts = df.select(F.col(text).alias("t")).where(F.col("t").isNotNull())
     counted = texts.mapInPandas(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))

@@ -93,3 +93,9 @@ def test_empty_table_and_clashing_columns(spark):
     assert [r.length for r in packing.pack(pieces, F.col("length")).orderBy("row.doc_id").collect()] == [3, 1]
     assert packing.pack(packing.cut_documents(df.limit(0), path), F.col("length")).count() == 0
     assert byte_pair.round_trip(df, jobs.vocabulary("byte_bpe_50k.json")).where("decoded = 'a b'").count() == 1
+
+
+@pytest.mark.parametrize("texts", [[], [None, None], ["", " "]])
+def test_counts_of_tables_without_words(spark, tmp_path, texts):
+    rows = jobs.document_token_counts(spark, save(spark, tmp_path, texts)).collect()
+    assert sorted(r.n_tokens for r in rows) == sorted(int(t == " ") for t in texts)
