@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from loadwright.llm import (
     byte_pair,
+    exact_duplicates,
     hamming_search,
     language_model,
+    lexical_search,
     near_duplicates,
     packing,
     quality_rules,
@@ -18,6 +20,7 @@ from loadwright.llm import (
     secret_scan,
     token_counts,
     toxicity,
+    whitening,
 )
 from loadwright.llm.columns import read_documents
 
@@ -120,3 +123,21 @@ def document_likelihood(spark: SparkSession, root: str) -> DataFrame:
     held_out = F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(10)) == 0, F.lit(False))
     scored = language_model.score_texts(docs.withColumn("held_out", held_out), ~held_out, vocabulary("byte_bpe_50k.json"))
     return scored.select("row.doc_id", "row.held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector's place along the four leading components of all different vectors."""
+    vectors = spark.read.parquet(f"{root.rstrip('/')}/embeddings.parquet").select("vec_id", "embedding")
+    return whitening.whiten(vectors).select("row.vec_id", "component", "n", "deviation", "whitened", "explained", "identity_error")
+
+
+def exact_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with the one that stays of those equal to it but for white space."""
+    found = exact_duplicates.exact_duplicates(read_documents(spark, root).select("doc_id", "text"))
+    return found.select("row.doc_id", "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256"))
+
+
+def benchmark_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 documents that rank highest for each benchmark item."""
+    items = spark.read.parquet(f"{root.rstrip('/')}/benchmark.parquet")
+    return lexical_search.search(read_documents(spark, root), items)
