@@ -25,7 +25,13 @@ RECORD_ID_FIELD = "id"
 LANDING_WIDTH = 5000
 # The plain JSON reader without its limits on the length of strings and numbers.
 NO_LIMITS = {"maxStringLen": "2147483647", "maxNumLen": "2147483647"}
-LONGEST_VARIANT = 16_000_000
+# The variant parser takes strings of up to 20 million characters.
+LONG_STRING = 1 << 24
+# Numbers that a variant would round: over 38 digits, many digits with an exponent, or a large exponent.
+ROUNDED = r"(?:[0-9.]{39}|[0-9.]{16,}[eE]|[0-9.]+[eE][+-]?[0-9]{3})"
+NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+# Characters that Unicode keeps for a program's own use: a stand-in's mark, an escaped backslash, an escaped quote.
+MARK, BACKSLASH, QUOTE = "\ufdd0", "\ufdd1", "\ufdd2"
 REASONS = ["bad_json", "duplicate_key", "missing_member", "record_not_object"]
 
 
@@ -48,17 +54,25 @@ def parse_pages(pages: DataFrame, prefix: str = EXPORT_PREFIX, keep_variants: bo
     folders are dropped. With ``keep_variants``, ``record_values`` holds the same
     records with each field as a variant, to inspect value types.
 
-    Each body is parsed once, into a variant, and scanned for text after its first
-    value. A variant holds integers of up to 38 digits and strings of up to 16 MB, so
-    bodies beyond that take their fields from the plain JSON reader. Only a body the
-    variant parser rejects is tokenized a second time (``json_object_keys``), to tell
-    malformed JSON from a repeated key.
+    Each body is parsed once, into a variant. Numbers and strings that a variant can't hold whole are put into the
+    body as short stand-ins and put back into the fields' text, so every value keeps its text whatever else is on
+    the page. The body's length is parsed behind it, which proves that nothing but the page's one value came before.
+    Only a body that the variant parser rejects is read a second time, to tell malformed JSON from a repeated key.
+    Without its very long strings, a page may have 128 MB.
     """
     p = pages.withColumn("table_name", entity_of(F.col("page_path"), prefix)).filter(F.col("table_name").isNotNull())
-    p = p.withColumns(
-        {"source_file": F.substring(F.col("page_path"), len(prefix) + 1, 1 << 30), "__v": F.expr("try_parse_json(body)")}
-    )
-    p = p.withColumn("__doc", F.expr("try_cast(__v as map<string, variant>)"))
+    body = F.col("body")
+    outsize = body.rlike(ROUNDED) | (F.length(body) > LONG_STRING)
+    p = p.withColumns({
+        "source_file": F.substring(F.col("page_path"), len(prefix) + 1, 1 << 30),
+        "__parts": F.when(outsize, F.split(F.replace(F.replace(body, F.lit(r"\\"), F.lit(BACKSLASH)), F.lit(r"\""), F.lit(QUOTE)), '"')),
+    })
+    parts = F.col("__parts")
+    p = p.withColumn("__size", F.length(body))
+    p = p.withColumn("__safe", F.concat(F.lit("["), F.coalesce(_with_stand_ins(parts), body), F.lit(","), F.col("__size"), F.lit("]")))
+    p = p.withColumn("__v", F.expr("try_cast(try_parse_json(__safe) as array<variant>)"))
+    whole = F.expr("size(__v) = 2 and try_cast(__v[1] as bigint) = __size")
+    p = p.withColumn("__doc", F.when(whole, F.expr("try_cast(__v[0] as map<string, variant>)")))
     p = p.withColumn("__member", F.try_element_at(F.col("__doc"), F.lower(F.col("table_name"))))
     p = p.withColumns(
         {
@@ -66,30 +80,43 @@ def parse_pages(pages: DataFrame, prefix: str = EXPORT_PREFIX, keep_variants: bo
             "__is_object": F.expr("try_cast(__member as map<string, variant>)").isNotNull(),
         }
     )
-    body, member = F.col("body"), F.lower(F.col("table_name"))
-    single = F.coalesce(F.size(F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>", NO_LIMITS)) == 1, F.lit(False))
-    large = F.length(body) > LONGEST_VARIANT
-    plain_member = F.try_element_at(F.from_json(body, "map<string,string>", NO_LIMITS), member)
-    fields = F.from_json(plain_member, "map<string,map<string,string>>", NO_LIMITS)
-    p = p.withColumn("__plain", F.when(large | body.rlike("[0-9]{39}"), fields))
-    unparsed = F.when(F.expr("json_object_keys(body)").isNull(), F.lit("bad_json")).otherwise(F.lit("duplicate_key"))
+    one_value = F.coalesce(F.size(F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>", NO_LIMITS)) == 1, F.lit(False))
     reason = (
-        F.when(F.col("body").isNull() | (F.col("body") == F.lit("")), F.lit("bad_json"))
-        .when(~single, F.lit("bad_json"))
-        .when(large & F.col("__v").isNull() & F.col("__plain").isNotNull(), F.lit(None))
-        .when(F.col("__v").isNull(), unparsed)
+        F.when(body.isNull() | (F.btrim(body, F.lit(" \t\r\n")) == F.lit("")), F.lit("bad_json"))
+        .when(F.col("__v").isNull() & one_value, F.lit("duplicate_key"))
         .when(F.col("__doc").isNull(), F.lit("bad_json"))
         .when(F.col("__member").isNull() | ~F.col("__is_object"), F.lit("missing_member"))
         .when(F.exists(F.map_values(F.col("__records")), lambda r: r.isNull()), F.lit("record_not_object"))
     )
     p = p.withColumn("reason", reason)
-    p = p.withColumn("records", F.when(F.col("reason").isNull(), F.coalesce("__plain", "__records")))
+    restored = F.transform_values("__records", lambda _, r: F.transform_values(r, lambda _, t: _put_back(t, parts)))
+    p = p.withColumn("records", F.when(F.col("reason").isNull(), F.when(parts.isNull(), F.col("__records")).otherwise(restored)))
     if keep_variants:
-        # A page that is too large for one variant has a variant for each field.
-        apart = F.when(large & F.col("__v").isNull(), F.from_json(plain_member, "map<string,map<string,variant>>", NO_LIMITS))
-        whole = F.expr("try_cast(__member as map<string, map<string, variant>>)")
-        p = p.withColumn("record_values", F.when(F.col("reason").isNull(), F.coalesce(whole, apart)))
-    return p.drop("__v", "__doc", "__member", "__records", "__is_object", "__plain")
+        p = p.withColumn("record_values", F.when(F.col("reason").isNull(), F.expr("try_cast(__member as map<string, map<string, variant>>)")))
+    return p.drop("__parts", "__size", "__safe", "__v", "__doc", "__member", "__records", "__is_object")
+
+
+def _with_stand_ins(parts: Column) -> Column:
+    """A body from its ``parts`` between quotes, every second one a string, with marked stand-ins for outsize values."""
+    number = rf"(?<![0-9.eE+-])(?=-?{ROUNDED})({NUMBER})(?![0-9.eE+-])(?!\s*:)"
+    safe = F.transform(parts, lambda part, i: F.when(i % 2 == 0, F.regexp_replace(part, number, f'"{MARK}N$1"'))
+                       .when(F.length(part) > LONG_STRING, F.concat(F.lit(f"{MARK}S"), i)).otherwise(part))
+    return _escaped(F.array_join(safe, '"'))
+
+
+def _escaped(text: Column) -> Column:
+    return F.replace(F.replace(text, F.lit(QUOTE), F.lit(r"\"")), F.lit(BACKSLASH), F.lit(r"\\"))
+
+
+def _put_back(text: Column, parts: Column) -> Column:
+    """A field's text with the numbers and strings that stand-ins were put in for."""
+    part = lambda i: _escaped(F.element_at(parts, i.cast("int") + 1))
+    string = F.from_json(F.concat(F.lit('["'), part(F.substring(text, 3, 12)), F.lit('"]')), "array<string>", NO_LIMITS)[0]
+    long = F.filter(F.sequence(F.lit(0), F.size(parts) - 1), lambda i: (i % 2 == 1) & (F.length(F.element_at(parts, i + 1)) > LONG_STRING))
+    numbers = F.regexp_replace(text, f'"{MARK}N([^"]*)"', "$1")
+    inner = F.aggregate(long, numbers, lambda t, i: F.replace(t, F.concat(F.lit(f'"{MARK}S'), i, F.lit('"')), F.concat(F.lit('"'), part(i), F.lit('"'))))
+    return (F.when(~F.contains(text, F.lit(MARK)), text).when(text.startswith(f"{MARK}N"), F.substring(text, 3, 1 << 30))
+            .when(text.startswith(f"{MARK}S"), string).otherwise(inner))
 
 
 def list_entities(parsed: DataFrame) -> DataFrame:

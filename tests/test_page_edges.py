@@ -46,3 +46,30 @@ def test_objects_and_arrays_of_a_page_too_large_for_one_variant(spark):
     body = '{"users": {"1": {"long": "' + "x" * 21_000_000 + '", "o": {"a": 1}, "l": [1], "t": "[1]"}, "2": {"l": [2]}}}'
     found = D.nested_value_fields(D.parse_pages(pages(spark, [body]), keep_variants=True)).collect()
     assert sorted(tuple(r) for r in found) == [("Users", "l", 0, 2), ("Users", "o", 1, 0)]
+
+
+def test_values_keep_their_text_whatever_else_is_on_the_page(spark):
+    long = "y" * 21_000_000
+    numbers = {"a": "12345678901234567890.5", "b": "1" + "0" * 60, "c": "1e400", "d": "0." + "1234567890" * 5, "e": "-" + "9" * 1500, "f": "1.2345678901234567891e2", "g": "10.5"}
+    fields = "".join(f', "{k}": {v}' for k, v in numbers.items())
+    body = '{"users": {"1": {"s": "a \\"1%s\\" \\\\"%s, "n": [{"x": %s}, "%s"], "t": "\\\\\\"%s"}}}' % ("0" * 60, fields, numbers["b"], long, long)
+    record, = D.explode_records(D.parse_pages(pages(spark, [body]))).collect()
+    want = {"s": f'a "1{"0" * 60}" \\', **numbers, "n": '[{"x":%s},"%s"]' % (numbers["b"], long), "t": f'\\"{long}'}
+    assert {k: v for k, v in record.fields.items() if v != want[k]} == {} and record.fields.keys() == want.keys()
+
+
+def test_faults_of_pages_with_outsize_values(spark):
+    big, long = "7" * 50, "z" * 21_000_000
+    faults = {
+        f'{{"users": {{"1": {{"a": {big}, "a": 1}}}}}}': "duplicate_key",
+        f'{{"users": {{"1": {{"a": {{"b": 1, "b": 2}}, "c": "{long}"}}}}}}': "duplicate_key",
+        f'{{"users": {{"1": {{"a": 0{big}}}}}}}': "bad_json",
+        f'{{"users": {{"1": {{{big}: 1}}}}}}': "bad_json",
+        f'{{"users": {{"1": {{"a": {big}}}}}}} {{}}': "bad_json",
+        '{"users": {}}],[1': "bad_json",
+        '{"users": {}, "users": {}} x': "bad_json",
+        f'{{"users": {{"1": {big}}}}}': "record_not_object",
+        f'{{"users": {big}}}': "missing_member",
+    }
+    parsed = D.parse_pages(pages(spark, list(faults)))
+    assert {int(r.source_file.split("/")[1][0]): r.reason for r in parsed.collect()} == dict(enumerate(faults.values()))
