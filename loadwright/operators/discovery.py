@@ -292,3 +292,47 @@ def nested_value_fields(parsed: DataFrame) -> DataFrame:
 def approx_distinct_records(records: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct record ids per entity (HyperLogLog++, relative error about ``rsd``)."""
     return records.groupBy("table_name").agg(F.approx_count_distinct("record_id", rsd).cast("double").alias("approx_records"))
+
+
+def newest_per_day(records: DataFrame) -> DataFrame:
+    """Per entity, record id and landing day, the version from the newest page (latest landed_at, then greatest path)."""
+    version = F.struct("source_file", "landed_at", "page_path", "fields")
+    best = records.groupBy("table_name", "record_id", F.to_date("landed_at").alias("load_date")).agg(
+        F.max_by(version, F.struct("landed_at", "page_path")).alias("r"))
+    return best.select("table_name", "record_id", "load_date", "r.*")
+
+
+def merge_days(records: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """What merging each day's records into a target does, all days in one pass.
+
+    ``records`` are exploded records with ``landed_at`` and ``page_path``. ``stored`` are the target's rows so far, as
+    this function returned them. A row comes back for each record and day, with its ``outcome``: 'inserted',
+    'updated' or 'unchanged', and for each stored row, with none. ``is_current`` marks the version that the target
+    holds in the end. A version that isn't newer than the stored one changes nothing, so a day can be merged again.
+
+    Fields compare by exact name and text. A missing field equals a null one; the field 'id' and the file don't count.
+    """
+    days = newest_per_day(records).withColumn("stored", F.lit(False))
+    if stored is not None:
+        days = days.unionByName(stored.select(*days.columns[:-1]).withColumn("stored", F.lit(True)))
+    order = Window.partitionBy("table_name", "record_id").orderBy("landed_at", "page_path", "stored")
+    kept = F.map_filter("fields", lambda k, v: (k != F.lit(RECORD_ID_FIELD)) & v.isNotNull())
+    days = days.withColumn("__now", F.array_sort(F.map_entries(kept)))
+    before = F.lag("__now").over(order)
+    newer_stored = F.max("stored").over(order.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    outcome = (
+        F.when(F.col("stored"), F.lit(None)).when(newer_stored, F.lit("unchanged"))
+        .when(before.isNull(), F.lit("inserted")).when(before == F.col("__now"), F.lit("unchanged")).otherwise(F.lit("updated"))
+    )
+    last = F.lead("stored").over(order).isNull()
+    return days.withColumns({"outcome": outcome, "is_current": last}).drop("__now", "stored")
+
+
+def merge_counts(merged: DataFrame) -> DataFrame:
+    """Per entity and day: records inserted, updated and unchanged, and the target's rows afterwards."""
+    count = lambda what: F.count_if(F.col("outcome") == F.lit(what)).alias(what)
+    days = merged.groupBy("table_name", F.when(F.col("outcome").isNotNull(), F.col("load_date")).alias("load_date")).agg(
+        count("inserted"), count("updated"), count("unchanged"), F.count_if(F.col("outcome").isNull()).alias("__stored"))
+    so_far = Window.partitionBy("table_name").orderBy(F.asc_nulls_first("load_date"))
+    rows = F.sum(F.col("inserted") + F.col("__stored")).over(so_far)
+    return days.withColumn("target_rows", rows).where(F.col("load_date").isNotNull()).drop("__stored")

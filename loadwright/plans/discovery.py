@@ -9,13 +9,15 @@ its steps and some profiles of the export.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from loadwright.operators import discovery as D
 from loadwright.session import fresh_run_dir
-from loadwright.sources.pages import read_api_pages
+from loadwright.sources.pages import read_api_pages, scan_json_pages
+from loadwright.sources.versions import StoredTables
 
 STAGE_PREFIX = "stg_"
 
@@ -98,39 +100,55 @@ def flatten_records(spark: SparkSession, root: str, entity: str = DEFAULT_ENTITY
     return D.flatten_records(recs.filter(F.col("table_name") == F.lit(entity)), names)
 
 
-def _landing(spark: SparkSession, root: str, out_dir: str):
-    """Shared first half of the landing jobs: stage records once, build and store the catalog."""
-    # Stage the parse once; records, quarantine and counts all read the staged pages.
-    pages = parsed_pages(spark, root)
-    staged = pages.select(
-        "page_path", "table_name", "source_file", "landed_at", "reason", "records",
-        F.when(F.col("reason").isNotNull(), F.col("body")).alias("body"),
+def stage_pages(pages: DataFrame, folder: str) -> DataFrame:
+    """Parse every page once and store the outcome by entity; all later steps of a landing job read that."""
+    fields = F.array_distinct(F.flatten(F.transform(F.map_values("records"), lambda r: F.map_keys(r))))
+    staged = D.parse_pages(pages).select(
+        "page_path", "source_file", "landed_at", "byte_size", "reason", "records", fields.alias("fields"),
+        F.when(F.col("reason").isNotNull(), F.col("body")).alias("body"), "table_name",
     )
-    staged.write.mode("overwrite").parquet(f"{out_dir}/pages")
-    parsed = spark.read.parquet(f"{out_dir}/pages")
-    found = D.explode_records(parsed)
-    found.write.mode("overwrite").partitionBy("table_name").parquet(f"{out_dir}/records")
+    staged.write.partitionBy("table_name").parquet(folder)
     # With the schema given, a folder named 007 stays text.
-    recs = spark.read.schema(found.schema).parquet(f"{out_dir}/records")
-    entities = D.list_entities(parsed)
-    catalog = D.column_catalog(entities, D.discover_columns(recs))
-    catalog.write.mode("overwrite").parquet(f"{out_dir}/column_catalog")
-    catalog = spark.read.parquet(f"{out_dir}/column_catalog")
-    clashing = {r.table_name for r in D.clashing_tables(catalog).collect()}
+    return pages.sparkSession.read.schema(staged.schema).parquet(folder)
+
+
+def staged_columns(staged: DataFrame) -> DataFrame:
+    """Field names of each entity's records, from the names kept beside them."""
+    return staged.select("table_name", F.explode("fields").alias("column_name")).where(F.col("column_name") != F.lit(D.RECORD_ID_FIELD)).distinct()
+
+
+def columns_of(catalog: DataFrame) -> dict[str, list[str]]:
+    """Each entity's columns in order: what the tables' definitions hold, so it fits where they are made."""
     columns: dict[str, list[str]] = {}
     for r in catalog.orderBy("table_name", "ordinal").collect():
         columns.setdefault(r.table_name, []).append(r.column_name)
-    return parsed, recs, catalog, clashing, columns
+    return columns
+
+
+def write_tables(records: DataFrame, columns: dict[str, list[str]], path_of, most_at_once: int = 8) -> list[tuple[str, int, int]]:
+    """Write each entity's records as an all-text table at ``path_of(entity)``, several entities at a time.
+
+    Returns each table's name, columns and rows, read back from storage.
+    """
+    def write(name: str) -> tuple[str, int, int]:
+        D.flatten_records(records.where(F.col("table_name") == F.lit(name)), columns[name]).write.parquet(path_of(name))
+        stored = records.sparkSession.read.parquet(path_of(name))
+        return name, len(stored.columns), stored.count()
+
+    with ThreadPoolExecutor(most_at_once) as pool:
+        return list(pool.map(write, sorted(columns)))
 
 
-def _write_entity_tables(spark, recs, name, cols, out_dir):
-    """Replace one entity's stage table (its records) and target table (empty, same columns)."""
-    stage_path = f"{out_dir}/stage/{STAGE_PREFIX}{name}"
-    target_path = f"{out_dir}/landing/{name}"
-    D.flatten_records(recs.filter(F.col("table_name") == F.lit(name)), cols).write.mode("overwrite").parquet(stage_path)
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in cols])
-    spark.createDataFrame([], schema).write.mode("overwrite").parquet(target_path)
-    return stage_path, target_path
+def _land(spark: SparkSession, pages: DataFrame, folder: str) -> tuple[DataFrame, DataFrame, list[tuple[str, str, int, int]]]:
+    """Stage pages, store the catalog and write every clash-free entity's stage table and empty target table."""
+    staged = stage_pages(pages, f"{folder}/pages")
+    D.column_catalog(D.list_entities(staged), staged_columns(staged)).write.parquet(f"{folder}/column_catalog")
+    catalog = spark.read.parquet(f"{folder}/column_catalog")
+    columns = columns_of(catalog.join(D.clashing_tables(catalog), "table_name", "left_anti"))
+    records = D.explode_records(staged)
+    stored = [("stage", *t) for t in write_tables(records, columns, lambda name: f"{folder}/stage/{STAGE_PREFIX}{name}")]
+    stored += [("target", *t) for t in write_tables(records.limit(0), columns, lambda name: f"{folder}/landing/{name}")]
+    return staged, catalog, stored
 
 
 def write_landing_tables(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -139,45 +157,71 @@ def write_landing_tables(spark: SparkSession, root: str, out_dir: str | None = N
     Returns, read back from storage, one row per (layer, table_name) with its
     column and row counts. Running twice leaves the same tables.
     """
-    out_dir = out_dir or fresh_run_dir(spark, "landing")
-    _, recs, _, clashing, columns = _landing(spark, root, out_dir)
     rows = []
-    for name, cols in sorted(columns.items()):
-        if name in clashing:
-            continue
-        stage_path, target_path = _write_entity_tables(spark, recs, name, cols, out_dir)
-        for layer, path in (("target", target_path), ("stage", stage_path)):
-            stored = spark.read.parquet(path)
-            rows.append((layer, name, len(stored.columns), stored.count()))
-    schema = "layer string, table_name string, column_count int, row_count bigint"
-    return spark.createDataFrame(rows, schema)
+    tables = StoredTables(spark, out_dir or fresh_run_dir(spark, "landing"))
+    tables.replace(lambda folder: rows.extend(_land(spark, read_api_pages(spark, root), folder)[2]))
+    return spark.createDataFrame(rows, "layer string, table_name string, column_count int, row_count bigint")
+
+
+def land_pages(spark: SparkSession, pages: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """The whole discovery job over a table of pages; returns what became of each entity.
+
+    Writes ``quarantine`` (invalid pages with reason), ``column_catalog``, ``landing.sql`` (targets first, then
+    stages), and the stage and target table of every entity without a case clash. Entities whose columns clash when
+    case is ignored get status 'name_clash' and no tables. All of it lies in a new folder under ``out_dir``, which
+    takes the place of the last run's when the job is done (``StoredTables(spark, out_dir).current()`` names it).
+    """
+    def write(folder: str) -> None:
+        staged, catalog, _ = _land(spark, pages, folder)
+        D.invalid_pages(staged, ("page_path", "table_name", "reason", "landed_at", "body")).write.parquet(f"{folder}/quarantine")
+        write_definitions(D.table_definitions(catalog), f"{folder}/landing.sql")
+        counts = staged.groupBy("table_name").agg(
+            F.coalesce(F.sum(F.when(F.col("records").isNotNull(), F.size("records"))), F.lit(0)).alias("record_count"),
+            F.count_if(F.col("reason").isNotNull()).alias("invalid_page_count"),
+            F.count("*").alias("file_count"), F.sum("byte_size").alias("byte_count"))
+        widths = catalog.groupBy("table_name").agg(F.count("*").cast("int").alias("column_count"))
+        clashing = D.clashing_tables(catalog).withColumn("status", F.lit("name_clash"))
+        out = counts.join(widths, "table_name").join(clashing, "table_name", "left").withColumn("status", F.coalesce("status", F.lit("loaded")))
+        out.select("table_name", "status", "column_count", "record_count", "invalid_page_count", "file_count", "byte_count").write.parquet(f"{folder}/summary")
+
+    return spark.read.parquet(StoredTables(spark, out_dir or fresh_run_dir(spark, "landing")).replace(write) + "/summary")
 
 
 def land_api_pages(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """The whole discovery job; returns per entity its status and column, record and invalid-page counts.
+    """The whole discovery job over the table of pages: per entity its status and column, record and invalid-page counts."""
+    return land_pages(spark, read_api_pages(spark, root), out_dir).drop("file_count", "byte_count")
+
 
-    Writes, under ``out_dir``: ``quarantine`` (invalid pages with reason),
-    ``column_catalog``, ``landing.sql`` (targets first, then stages), and the
-    stage and target table of every entity without a case clash. Entities whose
-    columns clash when case is ignored get status 'name_clash' and no tables.
+def land_exported_files(spark: SparkSession, export_root: str, out_dir: str | None = None) -> DataFrame:
+    """The whole discovery job over a folder of exported files, with each entity's files and bytes."""
+    return land_pages(spark, scan_json_pages(spark, export_root), out_dir)
+
+
+def merge_stage_into_targets(spark: SparkSession, root: str, targets_path: str | None = None) -> DataFrame:
+    """Merge each day's exported records by record id into every entity's target table.
+
+    Days merge in order, each over what the earlier ones left. Returns per entity and day the records inserted, updated
+    and unchanged, and the target's rows afterwards. The targets under ``targets_path`` are replaced together at the end;
+    a run over the same days again finds everything unchanged. Entities whose columns clash keep the targets they had.
     """
-    out_dir = out_dir or fresh_run_dir(spark, "landing")
-    parsed, recs, catalog, clashing, columns = _landing(spark, root, out_dir)
-    D.invalid_pages(parsed, ("page_path", "table_name", "reason", "landed_at", "body")).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    write_definitions(D.table_definitions(catalog), f"{out_dir}/landing.sql")
-    for name, cols in sorted(columns.items()):
-        if name not in clashing:
-            _write_entity_tables(spark, recs, name, cols, out_dir)
-    pages = parsed.groupBy("table_name").agg(F.count_if(F.col("reason").isNotNull()).alias("invalid_page_count"))
-    counts = recs.groupBy("table_name").agg(F.count(F.lit(1)).alias("record_count"))
-    widths = catalog.groupBy("table_name").agg(F.count(F.lit(1)).cast("int").alias("column_count"))
-    clash_list = list(clashing)
-    status = F.when(F.col("table_name").isin(*clash_list), F.lit("name_clash")).otherwise(F.lit("loaded")) if clash_list else F.lit("loaded")
-    out = pages.join(widths, "table_name", "left").join(counts, "table_name", "left")
-    return out.select(
-        "table_name", status.alias("status"), F.coalesce(F.col("column_count"), F.lit(2)).cast("int").alias("column_count"),
-        F.coalesce(F.col("record_count"), F.lit(0)).cast("bigint").alias("record_count"), F.col("invalid_page_count").cast("bigint"),
-    )
+    tables = StoredTables(spark, targets_path or fresh_run_dir(spark, "targets"))
+    earlier = tables.current()
+
+    def write(folder: str) -> None:
+        staged = stage_pages(read_api_pages(spark, root), f"{folder}/pages")
+        entities, found = D.list_entities(staged), staged_columns(staged)
+        clashing = D.clashing_tables(D.column_catalog(entities, found))
+        records = D.explode_records(staged, extra=("landed_at", "page_path")).join(clashing, "table_name", "left_anti")
+        merged = D.merge_days(records, spark.read.parquet(f"{earlier}/versions").where("is_current") if earlier else None)
+        merged.write.parquet(f"{folder}/versions")
+        merged = spark.read.parquet(f"{folder}/versions")
+        current = merged.where("is_current")
+        D.merge_counts(merged).write.parquet(f"{folder}/counts")
+        known = found.join(clashing, "table_name", "left_anti").unionByName(D.discover_columns(current)).distinct()
+        entities = entities.join(clashing, "table_name", "left_anti").unionByName(current.select("table_name")).distinct()
+        write_tables(current, columns_of(D.column_catalog(entities, known)), lambda name: f"{folder}/landing/{name}")
+
+    return spark.read.parquet(tables.replace(write) + "/counts")
 
 
 def field_fill_profile(spark: SparkSession, root: str) -> DataFrame:

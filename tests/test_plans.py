@@ -69,7 +69,7 @@ def test_scan_json_pages_from_files(spark):
             fh.write(body)
     pages = scan_json_pages(spark, os.path.join(root, "exports"))
     got = sorted(r.page_path for r in pages.collect())
-    assert got == ["dev/invoices/2020/02/p2.json", "dev/invoices/p1.json", "dev/stray.json"]
+    assert got == ["dev/invoices/2020/02/p2.json", "dev/invoices/_SUCCESS", "dev/invoices/p1.json", "dev/stray.json"]
     from loadwright.operators import discovery as D
 
     parsed = D.parse_pages(pages, prefix="dev/")
