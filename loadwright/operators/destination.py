@@ -76,3 +76,33 @@ def stamp_rows(destination: DataFrame, task_key: int, now: dt.datetime, user: st
             "updated_by": F.when(hit, F.lit(user)).otherwise(F.col("updated_by")),
         }
     )
+
+
+def current_values(destination: DataFrame, fields: list[str], key: str = "time_entry_id") -> DataFrame:
+    """Per entry, the values that its current rows hold: an array for each of ``fields``, and whether any row is live.
+
+    Current are the rows with the latest ``updated_at`` and, among them, the highest load key (null lowest). Several
+    may tie; those marked deleted hold no values. Rows that tie are first brought down to their different values.
+    """
+    live = ~F.col("is_deleted")
+    order = ["updated_at", F.coalesce("etl_task_key", F.lit(-(2**63))).alias("__key")]
+    held = [F.collect_set(F.when(live, F.struct(F.col(f).alias("v")))).alias(f) for f in fields]
+    ties = destination.groupBy(key, *order).agg(F.max(live).alias("live"), *held)
+    last = ties.groupBy(key).agg(F.max_by(F.struct("live", *fields), F.struct("updated_at", "__key")).alias("r"))
+    return last.select(key, "r.*")
+
+
+def reconcile_records(source: DataFrame, destination: DataFrame, fields: list[str], key: str = "time_entry_id") -> DataFrame:
+    """Entries at fault in the destination: 'missing', 'undeleted' or 'different', with the fields that differ.
+
+    ``source`` has the latest change of each entry: ``key``, ``sys_change_version``, ``sys_change_operation`` and the
+    ``fields``. A field differs when no current row of the entry holds the source's value; null equals null.
+    """
+    held = current_values(destination, fields, key).select(key, "live", *[F.col(f).alias(f"__{f}") for f in fields])
+    both = source.join(held, key, "left")
+    live, deleted = F.coalesce("live", F.lit(False)), F.col("sys_change_operation") == F.lit("D")
+    differs = [F.when(~F.array_contains(F.col(f"__{f}"), F.struct(F.col(f).alias("v"))), F.lit(f)) for f in sorted(fields)]
+    wrong = F.when(~deleted & live, F.array_compact(F.array(*differs))).otherwise(F.array().cast("array<string>"))
+    problem = F.when(~deleted & ~live, "missing").when(deleted & live, "undeleted").when(F.size("differing_fields") > 0, "different")
+    out = both.withColumn("differing_fields", wrong).withColumn("problem", problem).where(F.col("problem").isNotNull())
+    return out.select(key, "problem", "differing_fields", "sys_change_version")

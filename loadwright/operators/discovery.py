@@ -336,3 +336,57 @@ def merge_counts(merged: DataFrame) -> DataFrame:
     so_far = Window.partitionBy("table_name").orderBy(F.asc_nulls_first("load_date"))
     rows = F.sum(F.col("inserted") + F.col("__stored")).over(so_far)
     return days.withColumn("target_rows", rows).where(F.col("load_date").isNotNull()).drop("__stored")
+
+
+# Column types in the order in which they are tried, each a bit of a value's fit.
+COLUMN_TYPES = ["boolean", "bigint", "numeric", "date", "timestamp", "string"]
+
+
+def fitting_types(text: Column, kind: Column) -> Column:
+    """Which of ``COLUMN_TYPES`` a value fits, as bits. ``kind`` is the value's type in JSON, as a variant names it.
+
+    Two sets of values fit what both fit, so a column's type is settled by one bitwise sum over all its values.
+    """
+    is_text = (kind == F.lit("STRING")) & ~text.isNull()
+    number = kind.rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)")
+    whole = text.rlike(r"^-?(0|[1-9][0-9]*)\z") & text.try_cast("bigint").isNotNull()
+    day = text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}") & F.substring(text, 1, 10).try_cast("date").isNotNull()
+    fits = [
+        kind == F.lit("BOOLEAN"),
+        (kind == F.lit("BIGINT")) | (is_text & whole),
+        number | (is_text & text.rlike(r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?\z")),
+        is_text & day & (F.length(text) == 10),
+        is_text & day & text.rlike(r"^.{10}T([01][0-9]|2[0-3])(:[0-5][0-9]){2}Z\z"),
+        F.lit(True),
+    ]
+    bits = [F.when(f, F.lit(1 << i)).otherwise(F.lit(0)) for i, f in enumerate(fits)]
+    return sum(bits[1:], bits[0])
+
+
+def record_fields(parsed: DataFrame, extra=()) -> DataFrame:
+    """One row per field of every record: its ``value`` as text and its ``kind`` in JSON ('VOID' for null).
+
+    ``parsed`` must come from ``parse_pages(..., keep_variants=True)``.
+    """
+    records = F.arrays_zip(F.map_keys("records").alias("id"), F.map_values("records").alias("f"), F.map_values("record_values").alias("v"))
+    rows = parsed.select("table_name", *extra, F.explode_outer(records).alias("r")).where(F.col("r").isNotNull())
+    fields = F.arrays_zip(F.map_keys("r.f").alias("k"), F.map_values("r.f").alias("t"), F.map_values("r.v").alias("v"))
+    rows = rows.select("table_name", *extra, F.col("r.id").alias("record_id"), F.explode(fields).alias("x"))
+    shown = F.expr("schema_of_variant(x.v)")
+    # A number that a variant can't hold is kept in it as marked text.
+    number = F.coalesce(F.expr("try_variant_get(x.v, '$', 'string')").startswith(f"{MARK}N"), F.lit(False))
+    kind = F.when((shown == F.lit("STRING")) & number, F.lit("DECIMAL")).otherwise(shown)
+    return rows.select("table_name", *extra, "record_id", F.col("x.k").alias("column_name"), F.col("x.t").alias("value"), kind.alias("kind"))
+
+
+def suggest_column_types(fields: DataFrame, width: int = LANDING_WIDTH) -> DataFrame:
+    """Per entity and column, the first of ``COLUMN_TYPES`` that all values fit, and how many are too long to land."""
+    fields = fields.where(F.col("column_name") != F.lit(RECORD_ID_FIELD))
+    given = F.col("value").isNotNull()
+    folded = fields.groupBy("table_name", "column_name").agg(
+        F.bit_and(F.when(given, fitting_types(F.col("value"), F.col("kind")))).alias("fits"), F.count("value").alias("values_non_null"),
+        F.count_if((F.col("kind") == F.lit("STRING")) & (F.length("value") > width)).alias("too_long"))
+    first = F.lit(COLUMN_TYPES[-1])
+    for i, name in reversed(list(enumerate(COLUMN_TYPES))):
+        first = F.when(F.col("fits").bitwiseAND(1 << i) > 0, F.lit(name)).otherwise(first)
+    return folded.select("table_name", "column_name", first.alias("suggested_type"), "values_non_null", "too_long")

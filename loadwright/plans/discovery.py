@@ -247,3 +247,8 @@ def nested_value_fields(spark: SparkSession, root: str) -> DataFrame:
 def approx_distinct_records_per_entity(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct record ids per entity."""
     return D.approx_distinct_records(records(spark, root))
+
+
+def suggest_column_types(spark: SparkSession, root: str) -> DataFrame:
+    """A proper type for every all-text landing column, and how many of its values are too long for it."""
+    return D.suggest_column_types(D.record_fields(D.parse_pages(read_api_pages(spark, root), keep_variants=True)))

@@ -2,10 +2,10 @@
 
 import pytest
 
-from loadwright.plans import audit, calendar, discovery, ledger, reference_sql, registry
+from loadwright.plans import audit, calendar, changes, discovery, ledger, reference_sql, registry
 from tests.compare import assert_same
 
-MODULES = [calendar, ledger, audit, discovery, registry]
+MODULES = [calendar, ledger, audit, discovery, registry, changes]
 
 
 def job(name):
