@@ -18,6 +18,8 @@ from __future__ import annotations
 import datetime as dt
 import math
 import uuid
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,8 +28,8 @@ from loadwright.functions.time import ts
 
 from loadwright.operators import changes as ch
 from loadwright.operators import ledger as L
-from loadwright.operators.keys import assign_keys, max_key, running_sum
-from loadwright.plans.ledger import DESTINATIONS, NOW, destination_table, requests, run_load_counts
+from loadwright.operators.keys import assign_keys, max_key, reserve_keys, running_sum
+from loadwright.plans.ledger import DESTINATIONS, NOW, destination_table, requests, resolved_row_counts, run_load_counts
 from loadwright.session import exists, fresh_run_dir
 from loadwright.sources.ledger_store import LedgerStore
 from loadwright.sources.tables import TIME_ENTRY_SCHEMA, conform, read_table
@@ -69,17 +71,21 @@ def start_tasks(spark: SparkSession, root: str, now: dt.datetime = NOW, store: L
     Returns one row per request with the keys assigned here.
     """
     store = store or open_store(spark, root)
-    ledger = store.read_ledger()
-    reqs = L.resolve_destination(requests(spark, root), destinations)
-    windows = L.resolve_load_windows(reqs, ledger, now)
-    counts = {t: destination_table(spark, root, t).count() for t in set(destinations.values())}
+    keys = lambda started: assign_keys(started, store.read_ledger(), "task_key", ["requested_at", "request_id"])
+    return start_requests(store, requests(spark, root), keys, resolved_row_counts(spark, root, destinations), now, destinations)
+
+
+def start_requests(store: LedgerStore, reqs: DataFrame, give_keys, counts: dict[str, int], now: dt.datetime, destinations=DESTINATIONS) -> DataFrame:
+    """Start a run for every request whose destination resolves; ``give_keys`` adds ``task_key`` to those that do.
+
+    ``counts`` are the rows of the tables that destinations resolve to.
+    """
+    windows = L.resolve_load_windows(L.resolve_destination(reqs, destinations), store.read_ledger(), now)
     initial = F.lit(None).cast("bigint")
     for table, n in counts.items():
         initial = F.when(F.col("resolved_table") == F.lit(table), F.lit(n).cast("bigint")).otherwise(initial)
     windows = windows.withColumn("target_initial_row_count", initial)
-    started = windows.filter(F.col("resolved_table").isNotNull())
-    keyed = assign_keys(started, ledger, "task_key", ["requested_at", "request_id"])
-    keyed = keyed.checkpoint()
+    keyed = give_keys(windows.filter(F.col("resolved_table").isNotNull())).checkpoint()
     store.append_starts(start_records(keyed, now))
     ok = keyed.select("request_id", "task_key", F.lit("Success").alias("status"), "cdc_min_date", "sys_change_version_start", "target_initial_row_count")
     failed = windows.filter(F.col("resolved_table").isNull()).select(
@@ -89,6 +95,55 @@ def start_tasks(spark: SparkSession, root: str, now: dt.datetime = NOW, store: L
     return ok.unionByName(failed)
 
 
+def start_concurrent_loads(spark: SparkSession, root: str, now: dt.datetime = NOW, store: LedgerStore | None = None, destinations=DESTINATIONS) -> DataFrame:
+    """Start the requests of every task group as a load of its own, all of them at the same time in one ledger.
+
+    Every load takes its keys from blocks that it alone has claimed, and appends its runs by itself. Returns each
+    request's status and key.
+    """
+    store = store or open_store(spark, root)
+    reqs, counts, ledger = requests(spark, root), resolved_row_counts(spark, root, destinations), store.read_ledger()
+    groups = [r.task_group for r in reqs.select("task_group").distinct().collect()]
+    keys = lambda started: reserve_keys(started, ledger, "task_key", ["requested_at", "request_id"], f"{store.path}/claimed_keys")
+
+    def start(group: str | None) -> DataFrame:
+        started = start_requests(store, reqs.where(F.col("task_group").eqNullSafe(F.lit(group))), keys, counts, now, destinations)
+        return started.select("request_id", F.lit(group).cast("string").alias("task_group"), "status", "task_key")
+
+    with ThreadPoolExecutor(max(1, len(groups))) as pool:
+        loads = list(pool.map(start, groups))
+    return reduce(DataFrame.unionByName, loads) if loads else spark.createDataFrame([], "request_id bigint, task_group string, status string, task_key bigint")
+
+
+# What a context holds of a request that did not start, besides its own settings.
+NO_CONTEXT = {"task_key": -1, "cdc_min_date": L.EPOCH, "cdc_max_date": dt.datetime(9999, 12, 31), "sys_change_version_start": -1}
+CONTEXT_COLUMNS = [
+    "task_name", "task_group", "task_key", "cdc_type", "cdc_min_date", "cdc_max_date", "sys_change_version_start", "sys_change_version_end",
+    "sql_container", "sql_directory", "sql_insert_file_name", *L.REQUEST_SOURCE, "primary_join_keys", *L.DESTINATION, "destination_object_view_name",
+    "source_type", "blob_container", "audit_database_name", "status", "error_message",
+]
+
+
+def load_request_contexts(spark: SparkSession, root: str, now: dt.datetime = NOW, store: LedgerStore | None = None, destinations=DESTINATIONS) -> DataFrame:
+    """Start every request and give later load steps its full context: run key, window, outcome and the caller's settings.
+
+    The ledger's store also gets each context as one JSON object with all members, nulls included, in ``contexts``.
+    """
+    store = store or open_store(spark, root)
+    started = start_tasks(spark, root, now, store, destinations).drop("target_initial_row_count")
+    both = requests(spark, root).join(started.withColumn("cdc_max_date", ts(now)), "request_id")
+    failed = F.col("status") == F.lit("Failure")
+    value = lambda v: ts(v) if isinstance(v, dt.datetime) else F.lit(v).cast("bigint")
+    destination = F.concat_ws(".", *[F.coalesce(c, F.lit("(none)")) for c in L.DESTINATION])
+    contexts = both.withColumns({c: F.when(failed, value(v)).otherwise(F.col(c)) for c, v in NO_CONTEXT.items()}).withColumns({
+        "sys_change_version_end": F.lit(L.NO_VERSION).cast("bigint"),
+        "error_message": F.when(failed, F.concat(F.lit("destination does not resolve: "), destination)).otherwise(F.lit("None")),
+    }).select("request_id", *CONTEXT_COLUMNS).checkpoint()
+    as_json = F.to_json(F.struct(*CONTEXT_COLUMNS), {"ignoreNullFields": "false"})
+    contexts.select("request_id", as_json.alias("context")).write.parquet(f"{store.path}/contexts/{uuid.uuid4().hex}")
+    return contexts
+
+
 def end_records(runs: DataFrame, now: dt.datetime) -> DataFrame:
     """End records for runs carrying load counts: stop now, end version 0, success."""
     return runs.select(
