@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadwright.functions import calendar as C
@@ -262,3 +262,41 @@ def attach_date_dimension(facts: DataFrame, date_col: str, calendar: DataFrame,
     attrs = {c: F.when(matched, F.col(f"__cal_{c}")).otherwise(unknown_value(c)) for c in columns}
     out = joined.withColumns(attrs)
     return out.drop("__cal_join_day", *[f"__cal_{c}" for c in columns])
+
+
+def working_days(calendar: DataFrame) -> DataFrame:
+    """Each day of one range's calendar with ``working`` (a weekday that is no UK holiday) and ``so_far``, the working
+    days up to and including it.
+
+    The working days between two dates are then one subtraction. The running count goes over the calendar alone, whose
+    size is the days of its range.
+    """
+    days = calendar.filter(F.col("date_key") != UNKNOWN_KEY).select("date", (F.col("is_weekday") & ~F.col("is_holiday_uk")).alias("working"))
+    return days.withColumn("so_far", F.count_if("working").over(Window.orderBy("date")).cast("int"))
+
+
+def delay_in_working_days(facts: DataFrame, days: DataFrame, done: str, logged: str) -> DataFrame:
+    """Adds ``delay``: the working days after the date ``done`` up to the date ``logged``.
+
+    Rows with a null date, a date outside ``days``, or ``logged`` before ``done`` are left out. The days are broadcast,
+    so the facts don't shuffle.
+    """
+    day = lambda name: F.broadcast(days.select(F.col("date").alias(f"__{name}"), F.col("so_far").alias(f"__{name}_days")))
+    met = facts.where(F.col(logged) >= F.col(done)).join(day("done"), F.col(done) == F.col("__done")).join(day("logged"), F.col(logged) == F.col("__logged"))
+    return met.withColumn("delay", F.col("__logged_days") - F.col("__done_days")).drop("__done", "__done_days", "__logged", "__logged_days")
+
+
+def unlogged_runs(logged: DataFrame, days: DataFrame, by: str) -> DataFrame:
+    """Per ``by``, the longest runs of working days without a logged ``date`` between the first and the last one.
+
+    ``logged`` holds each ``by`` and date once. Only logged working days, and the first and last logged day of any kind,
+    part runs, so each run is what lies between two neighbours of these. No day is made a row.
+    """
+    known = logged.join(F.broadcast(days), "date")
+    all_dates, order = Window.partitionBy(by), Window.partitionBy(by).orderBy("date")
+    ends = (F.col("date") == F.min("date").over(all_dates)) | (F.col("date") == F.max("date").over(all_dates))
+    parts = known.withColumn("__ends", ends).where(F.col("working") | F.col("__ends"))
+    runs = parts.select(by, (F.lag("so_far").over(order) + 1).alias("__from"), (F.col("so_far") - F.col("working").cast("int")).alias("__to")).where("__to >= __from")
+    place = lambda name: F.broadcast(days.where("working").select(F.col("so_far").alias(f"__{name}"), F.col("date").alias(f"{name}_day")))
+    return runs.join(place("first"), F.col("__from") == F.col("__first")).join(place("last"), F.col("__to") == F.col("__last")).select(
+        by, "first_day", "last_day", (F.col("__to") - F.col("__from") + 1).alias("working_days"))

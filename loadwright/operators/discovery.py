@@ -390,3 +390,13 @@ def suggest_column_types(fields: DataFrame, width: int = LANDING_WIDTH) -> DataF
     for i, name in reversed(list(enumerate(COLUMN_TYPES))):
         first = F.when(F.col("fits").bitwiseAND(1 << i) > 0, F.lit(name)).otherwise(first)
     return folded.select("table_name", "column_name", first.alias("suggested_type"), "values_non_null", "too_long")
+
+
+def catalog_diff(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Per table whose columns differ between two catalogs, the columns that ``new`` adds and drops, names as exact text."""
+    side = lambda df, bit: df.select("table_name", "column_name", F.lit(bit).alias("in"))
+    columns = side(old, 1).unionByName(side(new, 2)).groupBy("table_name", "column_name").agg(F.bit_or("in").alias("in"))
+    only = lambda bit: F.array_sort(F.collect_list(F.when(F.col("in") == bit, F.col("column_name"))))
+    tables = columns.groupBy("table_name").agg(F.bit_or("in").alias("in"), only(2).alias("added_columns"), only(1).alias("dropped_columns"))
+    status = F.when(F.col("in") == 2, "added").when(F.col("in") == 1, "dropped").otherwise("changed")
+    return tables.where("size(added_columns) + size(dropped_columns) > 0").select("table_name", status.alias("status"), "added_columns", "dropped_columns")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from loadwright.functions import calendar as C
 from loadwright.functions import holidays as H
 from loadwright.operators import calendar as cal
+from loadwright.operators.destination import current_values
 from loadwright.session import fresh_run_dir
 from loadwright.sources.tables import read_table
 
@@ -21,6 +22,9 @@ from loadwright.sources.tables import read_table
 FACT_CALENDAR_START = dt.date(1995, 1, 1)
 FACT_CALENDAR_END = dt.date(2021, 1, 1)
 
+# The calendar in which working days are counted.
+WORKING_CALENDAR = (dt.date(1995, 1, 1), dt.date(2022, 1, 1))
+
 # A calendar up to this many days is broadcast to the facts; beyond it the join shuffles.
 MAX_BROADCAST_DAYS = 400_000
 
@@ -247,3 +251,21 @@ def weekend_work_share(spark: SparkSession, root: str) -> DataFrame:
         "weekend_share",
         F.when(F.col("total_minutes") != 0, F.col("weekend_minutes") / F.col("total_minutes")).cast("double"),
     )
+
+
+def _working_days(spark: SparkSession) -> DataFrame:
+    return cal.working_days(cal.build_date_dimension(single_range(spark, *WORKING_CALENDAR)))
+
+
+def logging_delay_in_working_days(spark: SparkSession, root: str) -> DataFrame:
+    """Per workspace, how many working days pass between doing work and logging it."""
+    entries = read_table(spark, root, "time_entries").select("workspace_id", "date_performed", F.to_date("created_at").alias("created"))
+    delays = cal.delay_in_working_days(entries, _working_days(spark), "date_performed", "created")
+    return delays.groupBy("workspace_id").agg(F.count("*").alias("entries"), F.avg("delay").alias("average_delay"), F.max("delay").alias("longest_delay"))
+
+
+def unlogged_working_days(spark: SparkSession, root: str) -> DataFrame:
+    """Periods in which a user logged no time on any working day, between their first and last logged day."""
+    entries = read_table(spark, root, "time_entries").withColumn("logged", F.struct("user_id", F.col("date_performed").alias("date")))
+    current = current_values(entries, ["logged"]).select(F.explode("logged.v").alias("v")).select("v.*").distinct()
+    return cal.unlogged_runs(current, _working_days(spark), "user_id")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from loadwright.operators import discovery as D
 from loadwright.session import fresh_run_dir
 from loadwright.sources.pages import read_api_pages, scan_json_pages
+from loadwright.sources.tables import read_table
 from loadwright.sources.versions import StoredTables
 
 STAGE_PREFIX = "stg_"
@@ -252,3 +253,9 @@ def approx_distinct_records_per_entity(spark: SparkSession, root: str) -> DataFr
 def suggest_column_types(spark: SparkSession, root: str) -> DataFrame:
     """A proper type for every all-text landing column, and how many of its values are too long for it."""
     return D.suggest_column_types(D.record_fields(D.parse_pages(read_api_pages(spark, root), keep_variants=True)))
+
+
+def landing_table_diff(spark: SparkSession, root: str, old: str = "deployed", new: str = "discovered") -> DataFrame:
+    """The columns that each landing table would gain and lose if the discovered catalog replaced the deployed one."""
+    snapshots = read_table(spark, root, "catalog_snapshots")
+    return D.catalog_diff(*[snapshots.where(F.col("snapshot_name") == F.lit(name)) for name in (old, new)])

@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = [
     "api_pages", "source_registry", "calendar_ranges", "load_requests", "etl_task", "etl_message_log",
-    "source_changes", "time_entries",
+    "source_changes", "time_entries", "catalog_snapshots",
 ]
 
 
