@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from loadwright.functions.time import ts
 
 from loadwright.operators.ledger import EPOCH
+from loadwright.session import shared_dir
 
 CATEGORIES = ["task_group", "source_type", "destination_schema_name"]
 NUMERIC = ["start_hour", "start_weekday", "is_full_load", "prior_runs", "prior_failure_rate", "prior_messages"]
@@ -80,7 +81,8 @@ def predict_task_failure(ledger: DataFrame, messages: DataFrame, train_fraction:
     predicted_failure (probability at least 0.5), failed (the outcome) and
     in_training, so held-out quality can be read off the later runs.
     """
-    feats = run_features(ledger, messages).cache()
+    shared_dir(ledger.sparkSession)
+    feats = run_features(ledger, messages).checkpoint()
     micros = F.timestamp_diff("MICROSECOND", ts(EPOCH), F.col("execution_start_date")).cast("double")
     cut = feats.select(micros.alias("__t")).approxQuantile("__t", [train_fraction], 0.001)
     cutoff = cut[0] if cut else float("inf")

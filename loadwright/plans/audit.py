@@ -33,6 +33,7 @@ from loadwright.plans.ledger import DESTINATIONS, NOW, destination_table, reques
 from loadwright.session import exists, fresh_run_dir
 from loadwright.sources.ledger_store import LedgerStore
 from loadwright.sources.tables import TIME_ENTRY_SCHEMA, conform, read_table
+from loadwright.sources.versions import StoredTables
 
 # Name written as the creating and updating user of loaded rows.
 LOAD_USER = "svc_loader"
@@ -352,6 +353,8 @@ def audited_incremental_load(spark: SparkSession, root: str, now: dt.datetime =
 # The source ``backfill_in_windows`` catches up, and its window size.
 BACKFILL_SOURCE = ("OPSHUB", "dbo", "time_entries")
 BACKFILL_STEP = dt.timedelta(days=1)
+# Windows that are loaded and ended together.
+BACKFILL_BATCH = 200
 
 
 def backfill_in_windows(spark: SparkSession, root: str, now: dt.datetime = NOW, source=BACKFILL_SOURCE, step: dt.timedelta = BACKFILL_STEP,
@@ -360,8 +363,8 @@ def backfill_in_windows(spark: SparkSession, root: str, now: dt.datetime = NOW,
 
     Window k is ``(lower + (k-1)*step, min(lower + k*step, now)]``. Changes are
     placed in their window arithmetically (no range join) and loaded once per
-    version, stamped with their window's run. The runs end only after their rows
-    are written; a rerun starts from the last ended window's mark.
+    version, stamped with their window's run. ``BACKFILL_BATCH`` windows at a time are
+    started, written and ended, so a rerun goes on from the last batch that ended.
     """
     store = store or open_store(spark, root)
     destination_path = destination_path or f"{store.path}/time_entries_loaded"
@@ -406,41 +409,52 @@ def backfill_in_windows(spark: SparkSession, root: str, now: dt.datetime = NOW,
         F.col("changes").alias("extract_row_count"),
         (F.lit(present) + F.col("__cum")).cast("bigint").alias("target_final_row_count"),
     ).checkpoint()
-    store.append_starts(runs.drop("extract_row_count", "target_final_row_count"))
-    loaded.write.mode("append").parquet(destination_path)
-    store.append_ends(end_records(runs.withColumn("task_name", F.lit(None).cast("string")), now))
+    for first in range(base + 1, base + n + 1, BACKFILL_BATCH):
+        batch = lambda key: F.col(key).between(first, first + BACKFILL_BATCH - 1)
+        store.append_starts(runs.where(batch("task_key")).drop("extract_row_count", "target_final_row_count"))
+        loaded.where(batch("etl_task_key")).write.mode("append").parquet(destination_path)
+        store.append_ends(end_records(runs.where(batch("task_key")).withColumn("task_name", F.lit(None).cast("string")), now))
     return result
 
 
+# Names the runs of ``merge_increment_into_target``, whose marks are the target's own.
+MERGE_TASK = "merge current state"
+
+
 def merge_increment_into_target(spark: SparkSession, root: str, now: dt.datetime = NOW, store: LedgerStore | None = None,
                                 target_path: str | None = None) -> DataFrame:
     """Upsert each source's increment into its current-state target, recorded as one audited run per source.
 
-    The stored target is each source's state as of its mark; the increment is
-    the changes after the mark. The merged target replaces the stored one
-    (materialized first, so it never reads the files it overwrites).
+    The first merge builds the target as of each source's mark; later ones read on from the last merge's. Only the
+    changes after that are merged into the stored target. The merged one takes its place when it is complete, so a stop
+    halfway leaves the target and its marks as they were.
     """
     store = store or open_store(spark, root)
-    ledger = store.read_ledger()
-    target_path = target_path or f"{store.path}/current_state"
-    feed = read_table(spark, root, "source_changes")
-    ch.snapshot_at_marks(feed, ledger).write.mode("overwrite").parquet(target_path)
-    increment = ch.extract_increment(feed, ledger, now)
-    merged = ch.merge_increment(spark.read.parquet(target_path), increment).checkpoint()
-
-    counts = increment.groupBy(*ch.CHANGE_SOURCE).agg(F.count(F.lit(1)).alias("__n"))
-    runs = assign_keys(counts, ledger, "task_key", ch.CHANGE_SOURCE).select(
-        "task_key", F.lit("merge current state").alias("task_name"),
-        ts(now).alias("execution_start_date"),
-        ts(L.EPOCH).alias("cdc_min_date"), ts(now).alias("cdc_max_date"),
-        *[F.col(c).alias(s) for c, s in zip(ch.CHANGE_SOURCE, L.SOURCE)],
-        F.lit(0).cast("bigint").alias("target_initial_row_count"),
-        F.col("__n").cast("bigint").alias("extract_row_count"), F.col("__n").cast("bigint").alias("target_final_row_count"),
+    ledger, feed = store.read_ledger(), read_table(spark, root, "source_changes")
+    tables = StoredTables(spark, target_path or f"{store.path}/current_state")
+    if tables.current() is None:
+        tables.replace(ch.snapshot_at_marks(feed, ledger).write.parquet)
+        marks = ledger
+    else:
+        marks = ledger.where(F.col("task_name") == F.lit(MERGE_TASK))
+    target = spark.read.parquet(tables.current())
+    increment = ch.extract_increment(feed, marks, now)
+
+    count = lambda df, name: df.groupBy(*ch.CHANGE_SOURCE).agg(F.count("*").alias(name))
+    read = increment.dropDuplicates(["sys_change_version"])
+    sources = feed.select(*ch.CHANGE_SOURCE).distinct().join(ch.source_marks(marks), ch.CHANGE_SOURCE, "left")
+    sources = sources.join(count(read, "extract_row_count"), ch.CHANGE_SOURCE, "left").join(count(target, "target_initial_row_count"), ch.CHANGE_SOURCE, "left")
+    runs = assign_keys(sources, ledger, "task_key", ch.CHANGE_SOURCE).select(
+        "task_key", F.lit(MERGE_TASK).alias("task_name"), ts(now).alias("execution_start_date"),
+        F.coalesce("mark", ts(L.EPOCH)).alias("cdc_min_date"), ts(now).alias("cdc_max_date"), F.coalesce("mark_version", F.lit(L.NO_VERSION)).alias("sys_change_version_start"),
+        *ch.CHANGE_SOURCE, *[F.col(c).alias(s) for c, s in zip(ch.CHANGE_SOURCE, L.SOURCE)],
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("target_initial_row_count", "extract_row_count")],
     ).checkpoint()
-    store.append_starts(runs.drop("extract_row_count", "target_final_row_count"))
-    merged.write.mode("overwrite").parquet(target_path)
-    store.append_ends(end_records(runs, now))
-    return spark.read.parquet(target_path).select(*ch.CHANGE_SOURCE, "record_id", *ch.CHANGE_COLUMNS)
+    store.append_starts(runs.drop("extract_row_count"))
+    merged = spark.read.parquet(tables.replace(ch.merge_increment(target, increment).write.parquet))
+    final = runs.join(count(merged, "target_final_row_count"), ch.CHANGE_SOURCE, "left").fillna(0, ["target_final_row_count"])
+    store.append_ends(end_records(final, now))
+    return merged.select(*ch.CHANGE_SOURCE, "record_id", *ch.CHANGE_COLUMNS)
 
 
 # The load statement ``run_sql_load`` runs: land each source's changes up to a cut-off.

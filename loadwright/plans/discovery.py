@@ -83,8 +83,9 @@ def write_definitions(defs: DataFrame, path: str) -> None:
 
 def table_definitions(spark: SparkSession, root: str, script_path: str | None = None) -> DataFrame:
     """Target and stage create statements per entity; also written as one script."""
-    defs = D.table_definitions(column_catalog(spark, root)).cache()
-    write_definitions(defs, script_path or fresh_run_dir(spark, "definitions") + "/landing.sql")
+    script_path = script_path or fresh_run_dir(spark, "definitions") + "/landing.sql"
+    defs = D.table_definitions(column_catalog(spark, root)).checkpoint()
+    write_definitions(defs, script_path)
     return defs
 
 

@@ -219,12 +219,11 @@ BLOCKING_PROBLEMS = ["unresolved_destination", "unregistered_source", "non_numer
 
 def load_request_validation(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
     """Problems of each load request; requests with a blocking problem are written to quarantine."""
-    reqs = requests(spark, root)
-    problems = request_problems(reqs, read_table(spark, root, "source_registry")).cache()
+    reqs, quarantine = requests(spark, root), quarantine or fresh_run_dir(spark, "requests") + "/quarantine"
+    problems = request_problems(reqs, read_table(spark, root, "source_registry")).checkpoint()
     blocked = problems.filter(F.col("problem").isin(*BLOCKING_PROBLEMS)).groupBy("request_id").agg(
         F.sort_array(F.collect_set("problem")).alias("problems")
     )
-    quarantine = quarantine or fresh_run_dir(spark, "requests") + "/quarantine"
     reqs.join(blocked, "request_id", "inner").write.mode("overwrite").parquet(quarantine)
     return problems
 

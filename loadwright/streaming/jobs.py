@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -83,20 +84,25 @@ def stream_extract_changes(spark: SparkSession, changes_dir: str, work_dir: str,
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     changes = _source(spark, CHANGE_SCHEMA, changes_dir, max_files).dropDuplicates(["sys_change_version"])
     landing = f"{work_dir}/landing"
+    stream = str(uuid.uuid5(uuid.NAMESPACE_URL, work_dir))
 
     def land(batch: DataFrame, batch_id: int) -> None:
         rows = batch.persist()
         try:
-            stamp = now or dt.datetime.now()
-            key = max_key(store.read_ledger(), "task_key") + 1
+            stamp, name = now or dt.datetime.now(), f"stream changes batch {batch_id}"
+            ledger = store.read_ledger()
+            # A batch that is replayed after a stop goes on with the run that it started then.
+            known = ledger.where((F.col("task_name") == F.lit(name)) & (F.col("pipeline_run_id") == F.lit(stream))).agg(F.max("task_key")).first()[0]
+            key = known or max_key(ledger, "task_key") + 1
             n = rows.count()
             run = spark.range(1).select(
-                F.lit(key).cast("bigint").alias("task_key"), F.lit(f"stream changes batch {batch_id}").alias("task_name"),
+                F.lit(key).cast("bigint").alias("task_key"), F.lit(name).alias("task_name"), F.lit(stream).alias("pipeline_run_id"),
                 ts(stamp).alias("execution_start_date"),
                 ts(stamp).alias("cdc_min_date"), ts(stamp).alias("cdc_max_date"),
                 F.lit(-1).cast("bigint").alias("sys_change_version_start"), F.lit(0).cast("bigint").alias("target_initial_row_count"),
             )
-            store.append_starts(run)
+            if known is None:
+                store.append_starts(run)
             _overwrite_partition(rows, landing, batch_id)
             store.append_ends(run.select(
                 "task_key", ts(stamp).alias("execution_stop_date"), F.lit(0).alias("sys_change_version_end"),
