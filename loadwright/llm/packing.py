@@ -76,8 +76,13 @@ class WordEncoder:
         self.library.no_padding()
         self.known: dict[str, bytes] = {}
 
+    def folded(self, text: str) -> str:
+        """A text in lower case, which makes fewer words, unless that would make a special string of ordinary text."""
+        low = text.lower() if text.isascii() else text
+        return text if any(t in low for t in self.ranks.special) else low
+
     def encode(self, texts: list[str]) -> list[bytes]:
-        cut = [(t.lower() if t.isascii() else t).replace("\n", " ").split(" ") for t in texts]
+        cut = [self.folded(t).replace("\n", " ").split(" ") for t in texts]
         needed = set().union(*cut)
         new = needed - self.known.keys()
         if len(self.known) + len(new) > MOST_CACHED:

@@ -21,7 +21,7 @@ def odd_texts():
     rng = random.Random(5)
     letters = " \n\t'abTs0é.,!<|endoftext|></s>😀ñ中　\xa0́▁ΣİIﬁ²ªº½×÷Ü"
     texts = ["".join(rng.choices(letters, k=rng.randrange(40))) for _ in range(300)]
-    fixed = [None, "", " ", "a", "a", "a<|endoftext|> b", " x  y\n\nz ", "x" * 300 + "yz" * 99, "it's I'LL"]
+    fixed = [None, "", " ", "a", "a", "a<|endoftext|> b", "A<|ENDOFTEXT|> b", "<|EndOfText|><|endoftext|>X", " x  y\n\nz ", "x" * 300 + "yz" * 99, "it's I'LL"]
     return fixed + texts + [" ".join(f"word{rng.randrange(4000)}" for _ in range(9000))]
 
 
