@@ -363,6 +363,22 @@ def fitting_types(text: Column, kind: Column) -> Column:
     return sum(bits[1:], bits[0])
 
 
+def first_fitting_type(fits: Column) -> Column:
+    """The first of ``COLUMN_TYPES`` among the bits; 'string' where there are none."""
+    first = F.lit(COLUMN_TYPES[-1])
+    for i, name in reversed(list(enumerate(COLUMN_TYPES))):
+        first = F.when(fits.bitwiseAND(1 << i) > 0, F.lit(name)).otherwise(first)
+    return first
+
+
+def json_kind(value: Column) -> Column:
+    """The type of a JSON value, as a variant names it."""
+    shown = F.schema_of_variant(value)
+    # A number that a variant can't hold is kept in it as marked text.
+    number = F.coalesce(F.try_variant_get(value, "$", "string").startswith(f"{MARK}N"), F.lit(False))
+    return F.when((shown == F.lit("STRING")) & number, F.lit("DECIMAL")).otherwise(shown)
+
+
 def record_fields(parsed: DataFrame, extra=()) -> DataFrame:
     """One row per field of every record: its ``value`` as text and its ``kind`` in JSON ('VOID' for null).
 
@@ -372,11 +388,7 @@ def record_fields(parsed: DataFrame, extra=()) -> DataFrame:
     rows = parsed.select("table_name", *extra, F.explode_outer(records).alias("r")).where(F.col("r").isNotNull())
     fields = F.arrays_zip(F.map_keys("r.f").alias("k"), F.map_values("r.f").alias("t"), F.map_values("r.v").alias("v"))
     rows = rows.select("table_name", *extra, F.col("r.id").alias("record_id"), F.explode(fields).alias("x"))
-    shown = F.expr("schema_of_variant(x.v)")
-    # A number that a variant can't hold is kept in it as marked text.
-    number = F.coalesce(F.expr("try_variant_get(x.v, '$', 'string')").startswith(f"{MARK}N"), F.lit(False))
-    kind = F.when((shown == F.lit("STRING")) & number, F.lit("DECIMAL")).otherwise(shown)
-    return rows.select("table_name", *extra, "record_id", F.col("x.k").alias("column_name"), F.col("x.t").alias("value"), kind.alias("kind"))
+    return rows.select("table_name", *extra, "record_id", F.col("x.k").alias("column_name"), F.col("x.t").alias("value"), json_kind(F.col("x.v")).alias("kind"))
 
 
 def suggest_column_types(fields: DataFrame, width: int = LANDING_WIDTH) -> DataFrame:
@@ -386,10 +398,7 @@ def suggest_column_types(fields: DataFrame, width: int = LANDING_WIDTH) -> DataF
     folded = fields.groupBy("table_name", "column_name").agg(
         F.bit_and(F.when(given, fitting_types(F.col("value"), F.col("kind")))).alias("fits"), F.count("value").alias("values_non_null"),
         F.count_if((F.col("kind") == F.lit("STRING")) & (F.length("value") > width)).alias("too_long"))
-    first = F.lit(COLUMN_TYPES[-1])
-    for i, name in reversed(list(enumerate(COLUMN_TYPES))):
-        first = F.when(F.col("fits").bitwiseAND(1 << i) > 0, F.lit(name)).otherwise(first)
-    return folded.select("table_name", "column_name", first.alias("suggested_type"), "values_non_null", "too_long")
+    return folded.select("table_name", "column_name", first_fitting_type(F.col("fits")).alias("suggested_type"), "values_non_null", "too_long")
 
 
 def catalog_diff(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -400,3 +409,92 @@ def catalog_diff(old: DataFrame, new: DataFrame) -> DataFrame:
     tables = columns.groupBy("table_name").agg(F.bit_or("in").alias("in"), only(2).alias("added_columns"), only(1).alias("dropped_columns"))
     status = F.when(F.col("in") == 2, "added").when(F.col("in") == 1, "dropped").otherwise("changed")
     return tables.where("size(added_columns) + size(dropped_columns) > 0").select("table_name", status.alias("status"), "added_columns", "dropped_columns")
+
+
+# How each of ``COLUMN_TYPES`` is stored. A double holds any number, to about 16 digits.
+STORED_TYPES = {"boolean": "boolean", "bigint": "bigint", "numeric": "double", "date": "date", "timestamp": "timestamp", "string": "string"}
+
+
+def typed_records(parsed: DataFrame) -> DataFrame:
+    """One row per record, each of its fields with its text and the types that the text fits.
+
+    ``parsed`` must come from ``parse_pages(..., keep_variants=True)``.
+    """
+    records = F.arrays_zip(F.map_keys("records").alias("id"), F.map_values("records").alias("f"), F.map_values("record_values").alias("v"))
+    rows = parsed.select("table_name", "source_file", "page_path", "landed_at", F.explode_outer(records).alias("r")).where(F.col("r").isNotNull())
+    fitted = F.map_zip_with("r.f", "r.v", lambda _, text, v: F.struct(text.alias("text"), fitting_types(text, json_kind(v)).alias("fits")))
+    return rows.select("table_name", "source_file", "page_path", "landed_at", F.col("r.id").alias("record_id"), fitted.alias("fields"))
+
+
+def typed_fields(records: DataFrame) -> DataFrame:
+    """``(table_name, record_id, column_name, text, fits)`` for every field of ``typed_records`` but the record's own id."""
+    fields = records.select("table_name", "record_id", F.explode("fields").alias("column_name", "f"))
+    return fields.where(F.col("column_name") != F.lit(RECORD_ID_FIELD)).select("table_name", "record_id", "column_name", "f.*")
+
+
+def settle_types(records: DataFrame) -> DataFrame:
+    """The first type that all values of a column fit, for the columns of these ``typed_records``."""
+    fits = F.bit_and(F.when(F.col("text").isNotNull(), F.col("fits")))
+    return typed_fields(records).groupBy("table_name", "column_name").agg(first_fitting_type(fits).alias("column_type"))
+
+
+def judge_values(records: DataFrame, types: DataFrame) -> DataFrame:
+    """Every non-null value of ``typed_records`` with its column's type and whether it is ``loaded`` or rejected."""
+    values = typed_fields(records).where(F.col("text").isNotNull()).join(types, ["table_name", "column_name"])
+    place = F.array_position(F.array(*map(F.lit, COLUMN_TYPES)), F.col("column_type")).cast("int") - 1
+    return values.withColumn("loaded", F.bit_get("fits", place) == 1).drop("fits")
+
+
+def count_typed_values(records: DataFrame, judged: DataFrame, types: DataFrame) -> DataFrame:
+    """Per column, how many of its entity's records hold a loaded value, a rejected one, and none."""
+    totals = records.groupBy("table_name").agg(F.count("*").alias("records"))
+    counts = judged.groupBy("table_name", "column_name").agg(F.count_if("loaded").alias("loaded_values"), F.count_if(~F.col("loaded")).alias("rejected_values"))
+    out = types.join(totals, "table_name").join(counts, ["table_name", "column_name"], "left").fillna(0, ["loaded_values", "rejected_values"])
+    return out.select("table_name", "column_name", "column_type", "loaded_values", "rejected_values",
+                      (F.col("records") - F.col("loaded_values") - F.col("rejected_values")).alias("null_values"))
+
+
+def typed_table(records: DataFrame, columns: list[tuple[str, str]]) -> DataFrame:
+    """One entity's ``typed_records`` as a table of typed ``columns`` (name, type); values that don't fit are null.
+
+    The record's id comes first, as 'ID', with underscores behind it where a field has that name.
+    """
+    taken, key = {name.lower() for name, _ in columns}, ID_COLUMN
+    while key.lower() in taken:
+        key += "_"
+    cells = []
+    for name, kind in columns:
+        field = F.try_element_at("fields", F.lit(name))
+        fits = field["fits"].bitwiseAND(1 << COLUMN_TYPES.index(kind)) > 0
+        cells.append(F.when(fits, field["text"].try_cast(STORED_TYPES[kind])).alias(name))
+    return records.select(F.col("record_id").alias(key), *cells)
+
+
+def referring_values(parsed: DataFrame) -> DataFrame:
+    """The distinct strings and whole numbers of each column, as ``value``, those directly inside arrays included.
+
+    ``parsed`` must come from ``parse_pages(..., keep_variants=True)``.
+    """
+    records = parsed.select("table_name", F.explode_outer("record_values").alias("record_id", "f")).where(F.col("record_id").isNotNull())
+    fields = records.select("table_name", F.explode("f").alias("column_name", "v")).where(F.col("column_name") != F.lit(RECORD_ID_FIELD))
+    single = fields.select("table_name", "column_name", F.explode(F.coalesce(F.expr("try_cast(v as array<variant>)"), F.array("v"))).alias("v"))
+    kind, text = F.schema_of_variant("v"), F.try_variant_get("v", "$", "string")
+    # Whole numbers beyond 64 bits are decimals; one within them, such as 5.0, was written with a fraction.
+    large = kind.rlike(r"^DECIMAL\([0-9]+,0\)") & text.try_cast("bigint").isNull()
+    marked = text.startswith(f"{MARK}N")
+    digits = F.when(F.substring(text, 3, 1 << 30).rlike(r"^-?[0-9]+\z"), F.substring(text, 3, 1 << 30))
+    value = F.when(kind == F.lit("STRING"), F.when(marked, digits).otherwise(text)).when((kind == F.lit("BIGINT")) | large, text)
+    return single.select("table_name", "column_name", value.alias("value")).where(F.col("value").isNotNull()).distinct()
+
+
+def table_references(values: DataFrame, records: DataFrame) -> DataFrame:
+    """Columns whose ``values`` (see ``referring_values``) are record ids of an entity, with the share that are.
+
+    Both sides of the join are distinct, so a value meets at most one row for each column and entity that has it.
+    """
+    ids = records.select(F.col("table_name").alias("referenced_table"), F.col("record_id").alias("value")).distinct()
+    matched = values.join(ids, "value").groupBy("table_name", "column_name", "referenced_table").agg(F.count("*").alias("matched_values"))
+    totals = values.groupBy("table_name", "column_name").agg(F.count("*").alias("distinct_values"))
+    return matched.join(totals, ["table_name", "column_name"]).select(
+        "table_name", "column_name", "referenced_table", "distinct_values", "matched_values",
+        (F.col("matched_values") / F.col("distinct_values")).alias("match_share"))

@@ -9,11 +9,13 @@ its steps and some profiles of the export.
 
 from __future__ import annotations
 
+import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadwright.functions.time import ts
 from loadwright.operators import discovery as D
 from loadwright.session import fresh_run_dir
 from loadwright.sources.pages import read_api_pages, scan_json_pages
@@ -127,13 +129,13 @@ def columns_of(catalog: DataFrame) -> dict[str, list[str]]:
     return columns
 
 
-def write_tables(records: DataFrame, columns: dict[str, list[str]], path_of, most_at_once: int = 8) -> list[tuple[str, int, int]]:
-    """Write each entity's records as an all-text table at ``path_of(entity)``, several entities at a time.
+def write_tables(records: DataFrame, columns: dict[str, list], path_of, most_at_once: int = 8, table_of=D.flatten_records) -> list[tuple[str, int, int]]:
+    """Write each entity's records at ``path_of(entity)``, several entities at a time; ``table_of`` gives them its columns.
 
     Returns each table's name, columns and rows, read back from storage.
     """
     def write(name: str) -> tuple[str, int, int]:
-        D.flatten_records(records.where(F.col("table_name") == F.lit(name)), columns[name]).write.parquet(path_of(name))
+        table_of(records.where(F.col("table_name") == F.lit(name)), columns[name]).write.parquet(path_of(name))
         stored = records.sparkSession.read.parquet(path_of(name))
         return name, len(stored.columns), stored.count()
 
@@ -260,3 +262,54 @@ def landing_table_diff(spark: SparkSession, root: str, old: str = "deployed", ne
     """The columns that each landing table would gain and lose if the discovered catalog replaced the deployed one."""
     snapshots = read_table(spark, root, "catalog_snapshots")
     return D.catalog_diff(*[snapshots.where(F.col("snapshot_name") == F.lit(name)) for name in (old, new)])
+
+
+def find_table_references(spark: SparkSession, root: str) -> DataFrame:
+    """Which columns hold record ids of which entity, and for what share of their values: how the landed tables join.
+
+    The pages are parsed once and stored; both the values and the ids are read from there.
+    """
+    path = fresh_run_dir(spark, "references")
+    parsed = D.parse_pages(read_api_pages(spark, root), keep_variants=True)
+    parsed.select("table_name", "record_values").write.parquet(path)
+    stored = spark.read.parquet(path)
+    ids = stored.select("table_name", F.explode(F.map_keys("record_values")).alias("record_id"))
+    return D.table_references(D.referring_values(stored), ids)
+
+
+# Exports landed before this day settle the column types.
+TYPES_CUTOFF = dt.datetime(2020, 1, 1)
+
+
+def load_typed_tables(spark: SparkSession, root: str, cutoff: dt.datetime = TYPES_CUTOFF, tables_path: str | None = None) -> DataFrame:
+    """Load the newest version of every exported record into a table with proper column types.
+
+    Types come from the pages landed before ``cutoff``; columns that came later are text. A value that doesn't fit its
+    column's type is null in the table and kept in ``quarantine`` with its record and text. Returns per column the
+    values loaded, rejected and null. Entities whose column names clash when case is ignored are left out. All tables
+    lie under ``tables_path`` and are replaced together when the load is complete.
+    """
+    def write(folder: str) -> None:
+        def stored(rows: DataFrame, name: str, *by: str) -> DataFrame:
+            rows.write.partitionBy(*by).parquet(f"{folder}/{name}")
+            return spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
+
+        versions = stored(D.typed_records(D.parse_pages(read_api_pages(spark, root), keep_variants=True)), "versions")
+        entities = versions.select("table_name").distinct()
+        found = D.discover_columns(versions)
+        clashing = D.case_clashes(D.column_catalog(entities, found)).select("table_name").distinct()
+        settled = D.settle_types(versions.where(F.col("landed_at") < ts(cutoff)))
+        typed = found.join(clashing, "table_name", "left_anti").join(settled, ["table_name", "column_name"], "left")
+        types = stored(typed.fillna("string", ["column_type"]), "column_types")
+        newest = D.latest_record_versions(versions.join(clashing, "table_name", "left_anti"))
+        records = stored(newest.select("record_id", "fields", "table_name"), "records", "table_name")
+        judged = stored(D.judge_values(records, types), "values")
+        rejected = judged.where(~F.col("loaded")).select("table_name", "record_id", "column_name", "column_type", "text")
+        rejected.write.parquet(f"{folder}/quarantine")
+        D.count_typed_values(records, judged, types).write.parquet(f"{folder}/summary")
+        columns = {r.table_name: [] for r in records.select("table_name").distinct().collect()}
+        for r in types.orderBy("table_name", F.lower("column_name")).collect():
+            columns[r.table_name].append((r.column_name, r.column_type))
+        write_tables(records, columns, lambda name: f"{folder}/tables/{name}", table_of=D.typed_table)
+
+    return spark.read.parquet(StoredTables(spark, tables_path or fresh_run_dir(spark, "typed")).replace(write) + "/summary")

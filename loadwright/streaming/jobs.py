@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from loadwright.functions.time import ts
 
@@ -14,6 +17,7 @@ from loadwright.operators import discovery as D
 from loadwright.operators.keys import max_key
 from loadwright.sources.ledger_store import LedgerStore
 from loadwright.sources.tables import CHANGE_SCHEMA, MESSAGE_LOG_SCHEMA, PAGE_SCHEMA
+from loadwright.sources.versions import StoredTables
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -139,3 +143,71 @@ def stream_failure_counts(spark: SparkSession, messages_dir: str, work_dir: str,
 
     run_until_caught_up(hourly.writeStream.outputMode("complete").foreachBatch(replace).option("checkpointLocation", f"{work_dir}/checkpoints/counts"))
     return spark.read.parquet(out)
+
+
+# The source whose changes are time entries.
+TIME_ENTRY_SOURCE = ("OPSHUB", "dbo", "time_entries")
+ENTRY = "workspace_id long, entries long, total_minutes long, billable_minutes long"
+
+
+def logged_minutes(changes: DataFrame) -> DataFrame:
+    """What each change leaves of its time entry: its workspace and what it adds to the workspace's totals; a delete adds nothing.
+
+    Fields of another JSON type than theirs count as null, and null minutes as 0.
+    """
+    payload = F.expr("try_cast(try_parse_json(payload) as map<string, variant>)")
+    typed = lambda name, kind, type_: F.when(F.schema_of_variant(F.try_element_at("p", F.lit(name))) == F.lit(kind), F.try_variant_get(F.try_element_at("p", F.lit(name)), "$", type_))
+    fields = changes.withColumn("p", payload).select(
+        "record_id", "sys_change_version", (F.col("sys_change_operation") != F.lit("D")).cast("long").alias("entries"),
+        typed("workspace_id", "BIGINT", "long").alias("workspace_id"), typed("billable", "BOOLEAN", "boolean").alias("billable"),
+        F.coalesce(typed("time_in_minutes", "BIGINT", "long"), F.lit(0)).alias("minutes"))
+    total = F.col("minutes") * F.col("entries")
+    return fields.select("record_id", "sys_change_version", "workspace_id", "entries", total.alias("total_minutes"),
+                         F.when(F.col("billable"), total).otherwise(F.lit(0)).alias("billable_minutes"))
+
+
+def corrections(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """What new changes of one time entry take from the totals and add to them; the state is its newest version."""
+    before = state.get if state.exists else None
+    newest = before
+    for rows in batches:
+        for row in rows[["sys_change_version", "workspace_id", "entries", "total_minutes", "billable_minutes"]].astype(object).itertuples(index=False):
+            if newest is None or row[0] > newest[0]:
+                newest = tuple(None if pd.isna(v) else int(v) for v in row)
+    if newest is not before:
+        state.update(newest)
+        taken = [(before[1], *[-n for n in before[2:]])] if before else []
+        yield pd.DataFrame([*taken, newest[1:]], columns=["workspace_id", "entries", "total_minutes", "billable_minutes"]).astype("Int64")
+
+
+def stream_workspace_minutes(spark: SparkSession, changes_dir: str, work_dir: str, source=TIME_ENTRY_SOURCE, max_files: int = 1) -> DataFrame:
+    """Keep each workspace's entries and logged minutes current as changes arrive; returns the totals after catching up.
+
+    The state store holds every entry's newest version, on disk. So a batch costs what it brings: changes turn into
+    corrections of the totals, also when they come late, come again, or move an entry to another workspace. The totals,
+    one row per workspace, are replaced after every batch. They name the last batch they hold, so one that is replayed
+    after a stop isn't added twice.
+    """
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    changes = _source(spark, CHANGE_SCHEMA, changes_dir, max_files)
+    for column, name in zip(["source_database_name", "source_schema_name", "source_table_name"], source, strict=True):
+        changes = changes.where(F.col(column) == F.lit(name))
+    corrected = logged_minutes(changes).groupBy("record_id").applyInPandasWithState(
+        corrections, ENTRY, f"version long, {ENTRY}", "update", GroupStateTimeout.NoTimeout)
+    tables = StoredTables(spark, f"{work_dir}/totals")
+    sums = [F.sum(c).alias(c) for c in ("entries", "total_minutes", "billable_minutes")]
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        new = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        if tables.current() is not None:
+            stored = spark.read.parquet(tables.current())
+            last = stored.agg(F.max("batch_id")).first()[0]
+            if last is not None and last >= batch_id:
+                return
+            new = stored.unionByName(new)
+        # Workspaces without entries keep a row, which tells the batch.
+        tables.replace(new.groupBy("workspace_id").agg(*sums, F.max("batch_id").alias("batch_id")).write.parquet)
+
+    run_until_caught_up(corrected.writeStream.outputMode("update").foreachBatch(add).option("checkpointLocation", f"{work_dir}/checkpoints/minutes"))
+    totals = spark.read.parquet(tables.current()) if tables.current() else spark.createDataFrame([], ENTRY)
+    return totals.where("entries > 0").select("workspace_id", "entries", "total_minutes", "billable_minutes")

@@ -4,10 +4,15 @@ import datetime as dt
 import json
 import random
 
+from pyspark.sql import functions as F
+
 from loadwright.operators import changes as ch
 from loadwright.operators import destination as dst
 from loadwright.operators import discovery as D
+from loadwright.plans import changes as jobs
+from loadwright.sources.ledger_store import LedgerStore
 from loadwright.sources.tables import LEDGER_SCHEMA, conform
+from loadwright.sources.versions import StoredTables
 
 FEED = """source_database_name string, source_schema_name string, source_table_name string, record_id long, sys_change_version long,
     sys_change_operation string, changed_at timestamp_ntz, captured_at timestamp_ntz, payload string"""
@@ -72,3 +77,30 @@ def test_each_type_rule(spark):
     assert {c: got.pop(c).suggested_type for c in want} == {c: kind for c, (kind, _) in want.items()}
     assert {c: (r.suggested_type, r.values_non_null, r.too_long) for c, r in got.items()} == {
         "long": ("string", 1, 1), "fraction": ("numeric", 1, 0), "big": ("numeric", 1, 0), "exponent": ("numeric", 1, 0)}
+
+
+def test_missed_changes_are_repaired_once(spark, tmp_path):
+    """Late changes insert, update and delete records of the target, never over newer state; marks stay where they were."""
+    # Each record's changes: version, operation, day of change, day of capture. One run read days 1 to 10.
+    changes = {
+        1: [(1, "I", 2, 2), (2, "U", 3, 20)], 2: [(3, "I", 4, 20), (4, "U", 5, 20)], 3: [(5, "I", 2, 2), (6, "D", 6, 20)],
+        4: [(7, "U", 3, 20), (8, "U", 4, 4)], 5: [(9, "D", 4, 20)], 6: [(10, "I", 5, 5)], 7: [(11, "I", 12, 12)],
+    }
+    rows = [("t", record, *c) for record, found in changes.items() for c in found]
+    root = str(tmp_path)
+    feed(spark, rows + rows[:4]).write.parquet(f"{root}/source_changes.parquet")
+    run = {"task_key": 5, "successful_processing_ind": True, "execution_stop_date": day(10), "cdc_min_date": day(1), "cdc_max_date": day(10), "sys_change_version_end": 9,
+           "primary_source_database_name": "D", "primary_source_schema_name": "s", "primary_source_table_name": "t"}
+    conform(spark.createDataFrame([run], LEDGER_SCHEMA), LEDGER_SCHEMA).write.parquet(f"{root}/etl_task.parquet")
+    store = LedgerStore(spark, f"{root}/ledger", base_root=root)
+    target = StoredTables(spark, f"{root}/target")
+    want = {1: (1, 2, 1, "update"), 2: (2, 4, None, "insert"), 3: (1, 6, 5, "delete"), 4: (1, 7, 8, "none"), 5: (1, 9, None, "none")}
+    for turn in (1, 2):
+        done = jobs.apply_missed_changes(spark, root, day(30), store, f"{root}/target").collect()
+        assert {r.record_id: (r.missed_changes, r.missed_version, r.loaded_version, r.action) for r in done} == want
+        state = spark.read.parquet(target.current()).collect()
+        assert {r.record_id: r.sys_change_version for r in state} == {1: 2, 2: 4, 4: 8, 6: 10}
+        mark = ch.source_marks(store.read_ledger()).first()
+        assert (mark.mark, mark.mark_version) == (day(10), 9)
+        repair = store.read_ledger().where(F.col("task_key") == 5 + turn).first()
+        assert (repair.target_initial_row_count, repair.extract_row_count, repair.target_final_row_count) == (4, 6, 4)

@@ -1,6 +1,8 @@
 """Streaming jobs: results equal the batch answer across micro-batches and restarts."""
 
 import datetime as dt
+import json
+import random
 
 from pyspark.sql import functions as F
 
@@ -80,3 +82,30 @@ def test_failure_counts_count_late_rows_once(spark):
         (None, T(2020, 1, 1, 11)): (T(2020, 1, 1, 12), 1),
         ("b", T(2020, 1, 2)): (T(2020, 1, 2, 1), 1),
     }
+
+
+def test_workspace_minutes_follow_their_entries(spark):
+    """Entries change, move, are deleted, come late and come again, over several batches and a restart; payloads are made up for the test."""
+    src, work, rng = fresh_run_dir(spark, "t-entries"), fresh_run_dir(spark, "t-minutes"), random.Random(5)
+    payloads = [None, "[1]", "no json", '{"workspace_id": "1", "time_in_minutes": 5}', '{"workspace_id": 1, "time_in_minutes": 2.5, "billable": "true"}']
+    payloads += [json.dumps({"workspace_id": w, "time_in_minutes": m, "billable": b}) for w in (1, 2, None) for m in (-7, 30, None) for b in (True, False, None)]
+    rows = [(v, "OPSHUB", rng.choice(["dbo", "dbo", "dbo", "DBO"]), "time_entries", rng.randrange(25), rng.choice("IUUD"), T(2020, 1, 1), T(2020, 1, 1), rng.choice(payloads)) for v in range(200)]
+    rng.shuffle(rows)
+    rows += rows[:40]
+    for half in (rows[:120], rows[120:]):
+        write_file(spark, half[:60], CHANGE_SCHEMA, src)
+        write_file(spark, half[60:], CHANGE_SCHEMA, src)
+        got = jobs.stream_workspace_minutes(spark, src, work).collect()
+    want = {}
+    for _, row in sorted({r[4]: r for r in sorted(rows) if r[2] == "dbo"}.items()):
+        try:
+            p = json.loads(row[-1])
+        except (TypeError, ValueError):
+            p = None
+        p = p if isinstance(p, dict) else {}
+        if row[5] != "D":
+            whole = lambda name: p.get(name) if isinstance(p.get(name), int) else None
+            total = want.setdefault(whole("workspace_id"), [0, 0, 0])
+            minutes = whole("time_in_minutes") or 0
+            total[:] = total[0] + 1, total[1] + minutes, total[2] + minutes * (p.get("billable") is True)
+    assert {r.workspace_id: list(r)[1:] for r in got} == want and len(got) == len(want)
