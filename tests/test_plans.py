@@ -52,6 +52,12 @@ def test_each_page_parsed_once(spark, sf001):
     assert plan(discovery.explode_records(spark, sf001)).count("parseJson") == 1
 
 
+def test_referring_values_are_not_broadcast(spark, sf001):
+    """There are as many values and ids as the export has; no machine need hold one side whole."""
+    text = plan(discovery.find_table_references(spark, sf001))
+    assert "SortMergeJoin [value#" in text and "BroadcastHashJoin [value#" not in text
+
+
 def test_scan_json_pages_from_files(spark):
     root = fresh_run_dir(spark, "t-export")
     base = local_path(root)
