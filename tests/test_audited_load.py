@@ -21,3 +21,9 @@ def test_a_second_load_counts_the_rows_of_the_first(spark, sf001, tmp_path):
     for _ in range(2):
         counts = audit.audited_incremental_load(spark, sf001, store=store, destination_path=path).agg({"target_final_row_count": "max"}).first()[0]
         assert counts == destination_table(spark, sf001, "time_entries").count() + spark.read.parquet(path).count()
+
+
+def test_loaded_rows_are_written_by_several_tasks(spark, sf001, tmp_path):
+    path = str(tmp_path / "rows")
+    audit.audited_incremental_load(spark, sf001, destination_path=path).collect()
+    assert len(spark.read.parquet(path).inputFiles()) > 1
