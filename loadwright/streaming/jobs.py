@@ -10,6 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import LongType, StructField, StructType
 
 from loadwright.functions.time import ts
 
@@ -40,6 +41,11 @@ def _overwrite_partition(df: DataFrame, path: str, batch_id: int) -> None:
         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path)
 
 
+def _read_partitions(spark: SparkSession, schema: StructType, path: str) -> DataFrame:
+    """The rows that batches have written at ``path``; none is no error."""
+    return spark.read.schema(StructType([*schema.fields, StructField("batch_id", LongType())])).parquet(path)
+
+
 def stream_discover_columns(spark: SparkSession, pages_dir: str, work_dir: str, max_files: int = 1) -> DataFrame:
     """Keep the column catalog current as pages arrive; returns the catalog after catching up.
 
@@ -82,8 +88,9 @@ def stream_extract_changes(spark: SparkSession, changes_dir: str, work_dir: str,
     Copies are dropped by change version in the state store with no watermark,
     since a re-delivery may come any time later; late changes are never
     dropped. The RocksDB state store keeps that state on disk. Each batch
-    appends to its own partition of the landing table (replaced on replay)
-    and then writes the run's start and end records.
+    writes its run's start record, its own partition of the landing table
+    (replaced on replay) and the run's end record. The rows are counted where
+    they landed, so the state store is asked only once.
     """
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     changes = _source(spark, CHANGE_SCHEMA, changes_dir, max_files).dropDuplicates(["sys_change_version"])
@@ -91,29 +98,25 @@ def stream_extract_changes(spark: SparkSession, changes_dir: str, work_dir: str,
     stream = str(uuid.uuid5(uuid.NAMESPACE_URL, work_dir))
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.persist()
-        try:
-            stamp, name = now or dt.datetime.now(), f"stream changes batch {batch_id}"
-            ledger = store.read_ledger()
-            # A batch that is replayed after a stop goes on with the run that it started then.
-            known = ledger.where((F.col("task_name") == F.lit(name)) & (F.col("pipeline_run_id") == F.lit(stream))).agg(F.max("task_key")).first()[0]
-            key = known or max_key(ledger, "task_key") + 1
-            n = rows.count()
-            run = spark.range(1).select(
-                F.lit(key).cast("bigint").alias("task_key"), F.lit(name).alias("task_name"), F.lit(stream).alias("pipeline_run_id"),
-                ts(stamp).alias("execution_start_date"),
-                ts(stamp).alias("cdc_min_date"), ts(stamp).alias("cdc_max_date"),
-                F.lit(-1).cast("bigint").alias("sys_change_version_start"), F.lit(0).cast("bigint").alias("target_initial_row_count"),
-            )
-            if known is None:
-                store.append_starts(run)
-            _overwrite_partition(rows, landing, batch_id)
-            store.append_ends(run.select(
-                "task_key", ts(stamp).alias("execution_stop_date"), F.lit(0).alias("sys_change_version_end"),
-                F.lit(n).alias("extract_row_count"), F.lit(n).alias("target_final_row_count"), F.lit(True).alias("successful_processing_ind"),
-            ))
-        finally:
-            rows.unpersist()
+        stamp, name = now or dt.datetime.now(), f"stream changes batch {batch_id}"
+        ledger = store.read_ledger()
+        # A batch that is replayed after a stop goes on with the run that it started then.
+        known = ledger.where((F.col("task_name") == F.lit(name)) & (F.col("pipeline_run_id") == F.lit(stream))).agg(F.max("task_key")).first()[0]
+        key = known or max_key(ledger, "task_key") + 1
+        run = spark.range(1).select(
+            F.lit(key).cast("bigint").alias("task_key"), F.lit(name).alias("task_name"), F.lit(stream).alias("pipeline_run_id"),
+            ts(stamp).alias("execution_start_date"),
+            ts(stamp).alias("cdc_min_date"), ts(stamp).alias("cdc_max_date"),
+            F.lit(-1).cast("bigint").alias("sys_change_version_start"), F.lit(0).cast("bigint").alias("target_initial_row_count"),
+        )
+        if known is None:
+            store.append_starts(run)
+        _overwrite_partition(batch, landing, batch_id)
+        n = _read_partitions(spark, batch.schema, landing).where(F.col("batch_id") == batch_id).count()
+        store.append_ends(run.select(
+            "task_key", ts(stamp).alias("execution_stop_date"), F.lit(0).alias("sys_change_version_end"),
+            F.lit(n).alias("extract_row_count"), F.lit(n).alias("target_final_row_count"), F.lit(True).alias("successful_processing_ind"),
+        ))
 
     run_until_caught_up(changes.writeStream.foreachBatch(land).option("checkpointLocation", f"{work_dir}/checkpoints/changes"))
     return spark.read.parquet(landing).select(
