@@ -49,36 +49,29 @@ def _read_partitions(spark: SparkSession, schema: StructType, path: str) -> Data
 def stream_discover_columns(spark: SparkSession, pages_dir: str, work_dir: str, max_files: int = 1) -> DataFrame:
     """Keep the column catalog current as pages arrive; returns the catalog after catching up.
 
-    Two queries share the page stream: one quarantines invalid pages per batch,
-    the other keeps, in the state store, the earliest landing time of every
-    (entity, field) and rewrites the catalog after each batch. Both resume from
-    their checkpoints, so a restart neither loses nor double-counts pages.
+    Each page is parsed once. A batch quarantines its invalid pages and brings the earliest landing time of every
+    (entity, field) into the stored catalog. Doing that again changes nothing, so a batch that is replayed after a stop
+    neither loses nor double-counts pages.
     """
-    pages = D.parse_pages(_source(spark, PAGE_SCHEMA, pages_dir, max_files))
-
-    quarantine = f"{work_dir}/quarantine"
-
-    def keep_invalid(batch: DataFrame, batch_id: int) -> None:
-        _overwrite_partition(D.invalid_pages(batch, ("page_path", "table_name", "reason", "landed_at", "body")), quarantine, batch_id)
-
-    run_until_caught_up(
-        pages.writeStream.foreachBatch(keep_invalid).option("checkpointLocation", f"{work_dir}/checkpoints/quarantine")
-    )
-
-    fields = D.explode_records(pages, extra=("landed_at",)).select(
-        "table_name", "landed_at", F.explode(F.map_keys("fields")).alias("column_name")
-    ).filter(F.col("column_name") != F.lit(D.RECORD_ID_FIELD))
-    first_seen = fields.groupBy("table_name", "column_name").agg(F.min("landed_at").alias("first_landed_at"))
-    catalog = f"{work_dir}/catalog"
-
-    def replace_catalog(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(catalog)
-
-    run_until_caught_up(
-        first_seen.writeStream.outputMode("complete").foreachBatch(replace_catalog)
-        .option("checkpointLocation", f"{work_dir}/checkpoints/catalog")
-    )
-    return spark.read.parquet(catalog).select("table_name", "column_name", F.col("first_landed_at").cast("timestamp_ntz"))
+    tables = StoredTables(spark, f"{work_dir}/catalog")
+
+    def take(batch: DataFrame, batch_id: int) -> None:
+        bad = F.col("reason").isNotNull()
+        pages = D.parse_pages(batch).select("page_path", "table_name", "reason", "landed_at", F.when(bad, F.col("body")).alias("body"), D.field_names().alias("fields")).persist()
+        try:
+            _overwrite_partition(D.invalid_pages(pages, ("page_path", "table_name", "reason", "landed_at", "body")), f"{work_dir}/quarantine", batch_id)
+            seen = pages.select("table_name", F.explode("fields").alias("column_name"), F.col("landed_at").alias("first_landed_at"))
+            seen = seen.where(F.col("column_name") != F.lit(D.RECORD_ID_FIELD))
+            if tables.current() is not None:
+                seen = seen.unionByName(spark.read.parquet(tables.current()))
+            tables.replace(seen.groupBy("table_name", "column_name").agg(F.min("first_landed_at").alias("first_landed_at")).write.parquet)
+        finally:
+            pages.unpersist()
+
+    pages = _source(spark, PAGE_SCHEMA, pages_dir, max_files)
+    run_until_caught_up(pages.writeStream.foreachBatch(take).option("checkpointLocation", f"{work_dir}/checkpoints/pages"))
+    catalog = spark.read.parquet(tables.current()) if tables.current() else spark.createDataFrame([], "table_name string, column_name string, first_landed_at timestamp_ntz")
+    return catalog.select("table_name", "column_name", F.col("first_landed_at").cast("timestamp_ntz"))
 
 
 def stream_extract_changes(spark: SparkSession, changes_dir: str, work_dir: str, store: LedgerStore, now: dt.datetime | None = None,

@@ -2,12 +2,13 @@
 
 import datetime as dt
 import json
+import os
 import random
 
 from pyspark.sql import functions as F
 
 from loadwright.operators import discovery as D
-from loadwright.session import fresh_run_dir
+from loadwright.session import fresh_run_dir, local_path
 from loadwright.sources.ledger_store import LedgerStore
 from loadwright.sources.tables import CHANGE_SCHEMA, MESSAGE_LOG_SCHEMA, PAGE_SCHEMA
 from loadwright.streaming import jobs
@@ -45,6 +46,8 @@ def test_discover_columns_survives_restart(spark):
     assert final == expected
     quarantined = spark.read.parquet(f"{work}/quarantine").select("page_path").collect()
     assert [r.page_path for r in quarantined] == ["exports/dev/a/3.json"]
+    # One pass over the pages does it all.
+    assert len(os.listdir(f"{local_path(work)}/checkpoints")) == 1
 
 
 def change(version, record, when, captured, op="U"):
