@@ -4,12 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import LongType, StructField, StructType
 
 from loadwright.functions.time import ts
@@ -143,7 +140,6 @@ def stream_failure_counts(spark: SparkSession, messages_dir: str, work_dir: str,
 
 # The source whose changes are time entries.
 TIME_ENTRY_SOURCE = ("OPSHUB", "dbo", "time_entries")
-ENTRY = "workspace_id long, entries long, total_minutes long, billable_minutes long"
 
 
 def logged_minutes(changes: DataFrame) -> DataFrame:
@@ -162,48 +158,45 @@ def logged_minutes(changes: DataFrame) -> DataFrame:
                          F.when(F.col("billable"), total).otherwise(F.lit(0)).alias("billable_minutes"))
 
 
-def corrections(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """What new changes of one time entry take from the totals and add to them; the state is its newest version."""
-    before = state.get if state.exists else None
-    newest = before
-    for rows in batches:
-        for row in rows[["sys_change_version", "workspace_id", "entries", "total_minutes", "billable_minutes"]].astype(object).itertuples(index=False):
-            if newest is None or row[0] > newest[0]:
-                newest = tuple(None if pd.isna(v) else int(v) for v in row)
-    if newest is not before:
-        state.update(newest)
-        taken = [(before[1], *[-n for n in before[2:]])] if before else []
-        yield pd.DataFrame([*taken, newest[1:]], columns=["workspace_id", "entries", "total_minutes", "billable_minutes"]).astype("Int64")
+def newest(changes: DataFrame) -> Column:
+    """The change with the highest version, as an aggregate."""
+    return F.max_by(F.struct(*changes.columns), "sys_change_version")
 
 
 def stream_workspace_minutes(spark: SparkSession, changes_dir: str, work_dir: str, source=TIME_ENTRY_SOURCE, max_files: int = 1) -> DataFrame:
     """Keep each workspace's entries and logged minutes current as changes arrive; returns the totals after catching up.
 
-    The state store holds every entry's newest version, on disk. So a batch costs what it brings: changes turn into
-    corrections of the totals, also when they come late, come again, or move an entry to another workspace. The totals,
-    one row per workspace, are replaced after every batch. They name the last batch they hold, so one that is replayed
-    after a stop isn't added twice.
+    Every batch stores the newest version of each entry that it touches, and looks up the version that held before.
+    Their difference corrects the totals, also when changes come late, come again, or move an entry to another workspace.
+    The totals, one row per workspace, are replaced after every batch. They name the last batch they hold, so one that is
+    replayed after a stop isn't added twice.
     """
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     changes = _source(spark, CHANGE_SCHEMA, changes_dir, max_files)
     for column, name in zip(["source_database_name", "source_schema_name", "source_table_name"], source, strict=True):
         changes = changes.where(F.col(column) == F.lit(name))
-    corrected = logged_minutes(changes).groupBy("record_id").applyInPandasWithState(
-        corrections, ENTRY, f"version long, {ENTRY}", "update", GroupStateTimeout.NoTimeout)
-    tables = StoredTables(spark, f"{work_dir}/totals")
-    sums = [F.sum(c).alias(c) for c in ("entries", "total_minutes", "billable_minutes")]
+    tables, versions = StoredTables(spark, f"{work_dir}/totals"), f"{work_dir}/versions"
+    sums = ["entries", "total_minutes", "billable_minutes"]
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        new = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        if tables.current() is not None:
-            stored = spark.read.parquet(tables.current())
-            last = stored.agg(F.max("batch_id")).first()[0]
-            if last is not None and last >= batch_id:
-                return
+        stored = spark.read.parquet(tables.current()) if tables.current() else None
+        last = stored.agg(F.max("batch_id")).first()[0] if stored else None
+        if last is not None and last >= batch_id:
+            return
+        fields = logged_minutes(batch)
+        _overwrite_partition(fields.groupBy("record_id").agg(newest(fields).alias("r")).select("r.*"), versions, batch_id)
+        known = _read_partitions(spark, fields.schema, versions).where(F.col("batch_id") <= batch_id)
+        is_new = F.col("batch_id") == batch_id
+        both = known.join(known.where(is_new).select("record_id").hint("merge"), "record_id", "left_semi")
+        both = both.groupBy("record_id").agg(newest(fields).alias("now"), F.max_by(F.when(~is_new, F.struct(*fields.columns)), F.when(~is_new, F.col("sys_change_version"))).alias("before"))
+        both = both.where(F.col("before").isNull() | (F.col("now.sys_change_version") > F.col("before.sys_change_version")))
+        part = lambda side, sign: F.struct(F.col(f"{side}.workspace_id"), *[(F.col(f"{side}.{c}") * sign).alias(c) for c in sums])
+        changed = F.array_compact(F.array(part("now", 1), F.when(F.col("before").isNotNull(), part("before", -1))))
+        new = both.select(F.explode(changed).alias("c")).select("c.*", F.lit(batch_id).cast("long").alias("batch_id"))
+        if stored:
             new = stored.unionByName(new)
         # Workspaces without entries keep a row, which tells the batch.
-        tables.replace(new.groupBy("workspace_id").agg(*sums, F.max("batch_id").alias("batch_id")).write.parquet)
+        tables.replace(new.groupBy("workspace_id").agg(*[F.sum(c).alias(c) for c in sums], F.max("batch_id").alias("batch_id")).write.parquet)
 
-    run_until_caught_up(corrected.writeStream.outputMode("update").foreachBatch(add).option("checkpointLocation", f"{work_dir}/checkpoints/minutes"))
-    totals = spark.read.parquet(tables.current()) if tables.current() else spark.createDataFrame([], ENTRY)
-    return totals.where("entries > 0").select("workspace_id", "entries", "total_minutes", "billable_minutes")
+    run_until_caught_up(changes.writeStream.foreachBatch(add).option("checkpointLocation", f"{work_dir}/checkpoints/minutes"))
+    totals = spark.read.parquet(tables.current()) if tables.current() else spark.createDataFrame([], f"workspace_id long, {', '.join(f'{c} long' for c in sums)}")
+    return totals.where("entries > 0").select("workspace_id", *sums)

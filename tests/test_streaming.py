@@ -112,3 +112,15 @@ def test_workspace_minutes_follow_their_entries(spark):
             minutes = whole("time_in_minutes") or 0
             total[:] = total[0] + 1, total[1] + minutes, total[2] + minutes * (p.get("billable") is True)
     assert {r.workspace_id: list(r)[1:] for r in got} == want and len(got) == len(want)
+
+
+def test_workspace_minutes_store_each_touched_entry_once_per_batch(spark):
+    """The second batch touches one entry, several times; payloads are made up for the test."""
+    src, work = fresh_run_dir(spark, "t-entries"), fresh_run_dir(spark, "t-minutes")
+    row = lambda version, entry, minutes: (version, "OPSHUB", "dbo", "time_entries", entry, "U", T(2020, 1, 1), T(2020, 1, 1), '{"workspace_id": 1, "time_in_minutes": %d}' % minutes)
+    for rows in ([row(v, v, 10) for v in range(50)], [row(100 + v, 7, v) for v in range(1, 4)]):
+        write_file(spark, rows, CHANGE_SCHEMA, src)
+        got = jobs.stream_workspace_minutes(spark, src, work).collect()
+    assert [tuple(r) for r in got] == [(1, 50, 493, 0)]
+    stored = spark.read.parquet(f"{work}/versions").groupBy("batch_id").count().orderBy("batch_id").collect()
+    assert [r["count"] for r in stored] == [50, 1]
