@@ -39,6 +39,18 @@ def test_ids_and_round_trip(spark, stored):
         assert got[i].decoded_sha256 == hashlib.sha256(library.decode(ids, skip_special_tokens=False).encode()).hexdigest()
 
 
+def test_round_trip_takes_one_worker_and_keeps_rows_beside_their_texts(spark):
+    """Runs of few texts are handed on one by one; a second pass in Python would hold a second vocabulary."""
+    path = jobs.vocabulary("byte_bpe_50k.json")
+    df = documents(spark, odd_texts())
+    done = byte_pair.round_trip(df, path)
+    plan = done._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInArrow") == 1 and "ArrowEvalPython" not in plan
+    apart = df.select("doc_id", byte_pair.token_ids(df["text"], path).alias("ids")).select("doc_id", "ids", byte_pair.text_of(F.col("ids"), path).alias("decoded"))
+    assert sorted(done.select("row.doc_id", "ids", "decoded").collect()) == sorted(apart.collect())
+    assert [r.row for r in byte_pair.round_trip(df.select("text"), path).take(2)] == [None, None]
+
+
 def test_encoder_forgets_words_without_losing_any(monkeypatch):
     monkeypatch.setattr(byte_pair, "MOST_CACHED", 5)
     encoder = byte_pair.TextEncoder(jobs.vocabulary("byte_bpe_50k.json"))
